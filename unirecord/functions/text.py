@@ -60,3 +60,14 @@ def flatten_given_names(c: Column | str) -> Column:
     and an empty array gives the empty string. Cut-off arrays are cleaned the same way.
     """
     return F.trim(F.translate(_col(c), '[]"', ""))
+
+
+def descending_text_key(c: Column | str) -> Column:
+    """A text whose ascending order is the descending UTF-8 byte order of ``c``.
+
+    Each hex digit of the UTF-8 bytes is complemented and a terminator above every digit is
+    appended, so a longer text sharing a prefix sorts first, as it does in descending order.
+    Lets a ``min`` over a struct express mixed ascending and descending text orders.
+    """
+    hexed = F.hex(F.encode(_col(c), "UTF-8"))
+    return F.concat(F.translate(hexed, "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
