@@ -25,30 +25,16 @@ def _parse_one(c: Column, layout: str, shape: str) -> Column:
     return F.when(c.rlike(shape), F.try_to_date(c, layout))
 
 
-# The same layouts as rewrites to ISO order. The shapes exclude each other, so at most one
-# applies and "first matching layout" is simply "the layout whose shape matches".
-_TO_ISO = (
-    (r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", "$3-$2-$1"),
-    (r"^([0-9]{2})-([0-9]{2})-([0-9]{4})$", "$3-$2-$1"),
-    (r"^([0-9]{4})/([0-9]{2})/([0-9]{2})$", "$1-$2-$3"),
-)
-_ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-
-
 def parse_date(c: Column | str, layouts=DATE_LAYOUTS) -> Column:
     """Parse untrimmed text as a date under the first matching layout, else null.
 
     Day comes before month in the ``dd`` layouts, so ``09/01/1973`` is 9 January. Impossible
-    calendar dates (``31/02/1990``, ``00/00/0000``) give null.
+    calendar dates (``31/02/1990``, ``00/00/0000``) give null. Each layout is guarded by a
+    precompiled shape test, so at most one parse runs per value; this measured faster than
+    rewriting the text to one layout first.
     """
     c = _col(c)
-    if layouts is not DATE_LAYOUTS:
-        return F.coalesce(*[_parse_one(c, layout, shape) for layout, shape in layouts])
-    # One parse instead of four: rewrite the other accepted shapes to yyyy-MM-dd first.
-    iso = c
-    for pattern, replacement in _TO_ISO:
-        iso = F.regexp_replace(iso, pattern, replacement)
-    return F.when(iso.rlike(_ISO_SHAPE), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.coalesce(*[_parse_one(c, layout, shape) for layout, shape in layouts])
 
 
 def date_layout(c: Column | str, layouts=DATE_LAYOUTS) -> Column:

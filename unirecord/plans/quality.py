@@ -65,30 +65,22 @@ def _invalid(column: str, value) -> F.Column:
     return F.lit(None).cast("boolean")
 
 
-def _profile_values(spark, folder):
-    parts = []
-    for name in EXTRACTS:
-        df = _read(spark, folder, name)
-        parts.append(value_counts(df, _business_columns(df), name))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per table and column: rows, nulls, blanks, invalid values and distinct values."""
-    counts = _profile_values(spark, folder)
-    invalid = None
-    for column in sorted({c for name in EXTRACTS for c in EXTRACTS[name].columns}):
-        cond = F.col("column_name") == column
-        rule = _invalid(column, F.col("value"))
-        invalid = F.when(cond, rule) if invalid is None else invalid.when(cond, rule)
+def _column_profile(df: DataFrame, table: str) -> DataFrame:
+    """Per column of one extract: rows, nulls, blanks, invalid values and distinct values."""
+    columns = _business_columns(df)
+    counts = value_counts(df, columns, table)
+    ruled = [c for c in columns if c in _RULED]
+    invalid = F.lit(None).cast("boolean")
+    if ruled:
+        invalid = None
+        for column in ruled:
+            cond = F.col("column_name") == column
+            rule = _invalid(column, F.col("value"))
+            invalid = F.when(cond, rule) if invalid is None else invalid.when(cond, rule)
     v = F.col("value")
     flagged = counts.withColumns({"is_null": v.isNull(), "is_blank": v.isNotNull() & is_blank(v),
                                   "is_invalid": invalid})
-    has_rule = F.col("column_name").isin(*[c for cols in DATE_COLUMNS.values() for c in cols],
-                                         *CODE_COLUMNS)
+    has_rule = F.col("column_name").isin(*ruled) if ruled else F.lit(False)
     return flagged.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("total_rows"),
         F.sum(F.when(F.col("is_null"), F.col("n")).otherwise(0)).alias("null_count"),
@@ -99,6 +91,18 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+_RULED = {c for cols in DATE_COLUMNS.values() for c in cols} | set(CODE_COLUMNS)
+
+
+def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and column: rows, nulls, blanks, invalid values and distinct values."""
+    parts = [_column_profile(_read(spark, folder, name), name) for name in EXTRACTS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _dq_sql() -> str:
     selects = []
     for name, extract in EXTRACTS.items():

@@ -52,7 +52,7 @@ class VersionedFolder:
 
     def commit(self, run_id: str) -> str:
         """Mark a written run as current for readers."""
-        marker = self.spark.createDataFrame([(run_id,)], "value string")
+        marker = self.spark.range(1).select(F.lit(run_id).alias("value"))
         marker.write.mode("errorifexists").text(f"{self.base}/_committed/{RUN_COLUMN}={run_id}")
         return run_id
 

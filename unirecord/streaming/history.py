@@ -63,7 +63,7 @@ class DocumentHistory:
         events = new_or_changed.select(K, DOC).unionByName(
             vanished.select(F.col("sk").alias(K), F.lit(None).cast("string").alias(DOC)))
         events.withColumn("run_date", F.lit(run_date)).write.mode("append").parquet(self.events_path)
-        self.spark.createDataFrame([(run_date.isoformat(),)], "value string").write.mode("append").text(
+        self.spark.range(1).select(F.lit(run_date.isoformat()).alias("value")).write.mode("append").text(
             self._marker(run_date))
         return True
 
