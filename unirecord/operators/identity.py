@@ -51,9 +51,13 @@ def resolve_ids(df: DataFrame, id_map: DataFrame, id_col: str = "ipp") -> DataFr
     for c in (CANONICAL_ID, CLEAN_STATUS, SOURCE_ID):
         if c in df.columns:
             raise ValueError(f"resolve_ids: input already has a column named {c}")
-    joined = df.join(id_map, df[id_col] == id_map[SOURCE_ID], "left")
+    # Map columns get private names and are referenced by name, so resolving a table against
+    # a map built from the same files is not an ambiguous self-join.
+    m = id_map.select(F.col(SOURCE_ID).alias("__map_source"), F.col(CANONICAL_ID).alias("__map_canonical"),
+                      F.col(CLEAN_STATUS).alias("__map_status"))
+    joined = df.join(m, F.col(id_col) == F.col("__map_source"), "left")
     return joined.select(
-        *[df[c] for c in df.columns],
-        F.coalesce(id_map[CANONICAL_ID], df[id_col]).alias(CANONICAL_ID),
-        id_map[CLEAN_STATUS],
+        *[F.col(c) for c in df.columns],
+        F.coalesce(F.col("__map_canonical"), F.col(id_col)).alias(CANONICAL_ID),
+        F.col("__map_status").alias(CLEAN_STATUS),
     )
