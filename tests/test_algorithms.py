@@ -6,7 +6,6 @@ import datetime as dt
 import itertools
 import random
 
-from pyspark.sql import functions as F
 
 from unirecord.operators import idgraph as G
 from unirecord.operators.linkage import pattern_counts, subset_agreement_counts
@@ -110,10 +109,13 @@ def test_overlap_counts_match_all_pairs(spark):
             s = dt.date(2000, 1, 1) + dt.timedelta(days=rnd.randrange(400))
             e = None if rnd.random() < 0.3 else s + dt.timedelta(days=rnd.randrange(-60, 200))  # some inverted
             rows.append((k, s, e))
+    # Keys with only open periods, a single period, or only inverted ones.
+    rows += [("open", dt.date(2001, 1, 1), None), ("open", dt.date(2002, 1, 1), None), ("one", dt.date(2001, 1, 1), None),
+             ("inv", dt.date(2001, 5, 1), dt.date(2001, 1, 1)), ("inv", dt.date(2001, 6, 1), dt.date(2001, 2, 1))]
     df = spark.createDataFrame(rows, "k string, start date, end date")
     got = {r.k: (r.periods, r.overlapping_pairs) for r in count_overlapping_pairs(df, "k").collect()}
     far = dt.date(9999, 12, 31)
-    for k in ["a", "b", None]:
+    for k in ["a", "b", None, "open", "one", "inv"]:
         ps = [(s, e or far) for kk, s, e in rows if kk == k]
         pairs = sum(1 for (s1, e1), (s2, e2) in itertools.combinations(ps, 2) if s1 <= e2 and s2 <= e1)
         assert got[k] == (len(ps), pairs)

@@ -21,37 +21,37 @@ def count_overlapping_pairs(periods: DataFrame, key: str, start: str = "start",
     only the inverted periods to the periods of their key.
     """
     p = periods.select(F.col(key).alias("k"), F.col(start).alias("s"), F.col(end).alias("e"))
-    n = p.groupBy("k").agg(F.count(F.lit(1)).alias("n"),
-                           F.sum(F.when(F.col("e") < F.col("s"), 1).otherwise(0)).alias("inverted"))
-
-    starts = p.select("k", F.unix_date("s").alias("d"), F.lit(1).alias("ns"), F.lit(0).alias("ne"))
-    ends = p.where(F.col("e").isNotNull()).select(
-        "k", F.unix_date("e").alias("d"), F.lit(0).alias("ns"), F.lit(1).alias("ne"))
-    # One row per key and day: a hot key shrinks to its number of distinct days.
-    days = starts.unionByName(ends).groupBy("k", "d").agg(F.sum("ns").alias("ns"), F.sum("ne").alias("ne"))
+
+    # One pass for N, inverted periods and X: every period contributes a start event and, when
+    # closed, an end event; one row per key and day remains, so a hot key shrinks to its
+    # number of distinct days before the running sum.
+    inverted = F.coalesce((F.col("e") < F.col("s")).cast("int"), F.lit(0))
+    events = p.select("k", F.explode(F.array(
+        F.struct(F.unix_date("s").alias("d"), F.lit(1).alias("ns"), F.lit(0).alias("ne"), inverted.alias("ni")),
+        F.struct(F.unix_date("e").alias("d"), F.lit(0).alias("ns"), F.lit(1).alias("ne"), F.lit(0).alias("ni")),
+    )).alias("ev")).where(F.col("ev.d").isNotNull()).select("k", "ev.*")
+    days = events.groupBy("k", "d").agg(F.sum("ns").alias("ns"), F.sum("ne").alias("ne"), F.sum("ni").alias("ni"))
     before = Window.partitionBy("k").orderBy("d").rangeBetween(Window.unboundedPreceding, -1)
-    ends_before = F.coalesce(F.sum("ne").over(before), F.lit(0))
-    x = (days.withColumn("eb", ends_before).groupBy("k")
-         .agg(F.sum(F.col("ns") * F.col("eb")).alias("x_all")))
+    per_key = (days.withColumn("eb", F.coalesce(F.sum("ne").over(before), F.lit(0))).groupBy("k")
+               .agg(F.sum("ns").alias("n"), F.sum("ni").alias("inverted"),
+                    F.sum(F.col("ns") * F.col("eb")).alias("x_all")))
 
+    # B: only inverted periods are paired, with the periods of their key that fit inside them.
     ident = p.withColumn("rid", F.monotonically_increasing_id())
     inv = ident.where(F.col("e") < F.col("s")).alias("i")
     other = ident.alias("j")
     cond = (F.col("i.k").eqNullSafe(F.col("j.k")) & (F.col("i.rid") != F.col("j.rid"))
             & F.col("j.e").isNotNull() & (F.col("j.e") < F.col("i.s")) & (F.col("i.e") < F.col("j.s")))
     pairs_with_inverted = inv.join(other, cond).select(
-        F.col("i.k").alias("k"),
+        F.col("i.k").alias("kb"),
         F.when(F.col("j.e") < F.col("j.s"), 1).otherwise(2).alias("w"))
-    b = pairs_with_inverted.groupBy("k").agg(F.sum("w").alias("b"))
+    b = pairs_with_inverted.groupBy("kb").agg(F.sum("w").alias("b"))
 
-    x = x.withColumnRenamed("k", "kx")
-    b = b.withColumnRenamed("k", "kb")
-    out = (n.join(x, n["k"].eqNullSafe(x["kx"]), "left").join(b, n["k"].eqNullSafe(b["kb"]), "left")
-           .fillna(0, ["x_all", "b"])
+    out = (per_key.join(b, per_key["k"].eqNullSafe(b["kb"]), "left").fillna(0, ["b"])
            .withColumn("x", F.col("x_all") - F.col("inverted"))
            .withColumn("overlapping_pairs",
                        ((F.col("n") * (F.col("n") - 1) - 2 * F.col("x") + F.col("b")) / 2).cast("long")))
-    return out.select(F.col("k").alias(key), F.col("n").alias("periods"), "overlapping_pairs")
+    return out.select(F.col("k").alias(key), F.col("n").cast("long").alias("periods"), "overlapping_pairs")
 
 
 def valid_on(start: Column, end: Column, end_blank: Column, day: Column) -> Column:

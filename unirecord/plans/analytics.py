@@ -15,9 +15,10 @@ from unirecord.operators import consolidation as C
 from unirecord.operators.documents import address_json
 from unirecord.operators.identity import canonical_id_map, resolve_ids
 from unirecord.operators.periods import count_overlapping_pairs, valid_on
-from unirecord.operators.selection import best_per_key, open_period_filter
+from unirecord.operators.selection import best_per_key
 from unirecord.plans import sqlparts as S
 from unirecord.plans.master import patient_master_frame
+from unirecord.session import cut_lineage
 from unirecord.sources.extracts import read_extract
 
 K = "ipp_canonique"
@@ -246,6 +247,8 @@ def overlapping_address_periods(spark: SparkSession, folder: str) -> DataFrame:
                .withColumns({"start": parse_date("date_debut"), "end": parse_date("date_fin"),
                              "open": is_blank("date_fin")})
                .where(F.col("start").isNotNull() & (F.col("open") | F.col("end").isNotNull())))
+    # Read three times below (day histogram, inverted periods, their partners): materialise once.
+    periods = cut_lineage(periods.select(K, "start", "end"))
     counts = count_overlapping_pairs(periods, K, "start", "end")
     return counts.where(F.col("overlapping_pairs") > 0).select(K, "periods", "overlapping_pairs")
 

@@ -9,7 +9,6 @@ from unirecord.functions.codes import STATUS_ACTIVE, STATUS_RETIRED, normalize_s
 from unirecord.operators import consolidation as C
 from unirecord.operators import idgraph as G
 from unirecord.operators.identity import canonical_id_map, resolve_ids
-from unirecord.operators.selection import best_per_key
 from unirecord.plans import sqlparts as S
 from unirecord.sources.extracts import EXTRACTS, read_extract
 
