@@ -48,6 +48,18 @@ def test_publish_replaces_without_deleting_and_rejects_bad_json(spark, scratch_d
     assert folder.latest_run() == run2                                    # readers still see run 2
 
 
+def test_rerun_writes_the_same_table_and_duplicate_keys_are_refused(spark, scratch_dir):
+    world = _world(spark)
+    master = C.patient_master(*[world[n] for n in ("patient_records", "ipp_lifecycle", "address_history",
+                                                    "research_optouts")])
+    folder = VersionedFolder(spark, os.path.join(scratch_dir, "m"))
+    first = publish(master, folder, json_columns=("patient_fhir_json",), unique_key="ipp_canonique")
+    second = publish(master, folder, json_columns=("patient_fhir_json",), unique_key="ipp_canonique")
+    assert rows_of_spark(first) == rows_of_spark(second)
+    with pytest.raises(ValueError):
+        publish(master.unionByName(master), folder, unique_key="ipp_canonique")
+
+
 def test_csv_ingest_requires_columns(spark, scratch_dir):
     path = os.path.join(scratch_dir, "bad.csv")
     with open(path, "w", encoding="utf-8") as fh:

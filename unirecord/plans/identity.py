@@ -243,7 +243,7 @@ def patient_master_multi_hop(spark: SparkSession, folder: str) -> DataFrame:
     master, resolution = multi_hop_master_frame(spark, folder)
     issues = resolution.where(F.col("in_cycle") | F.col("conflict"))
     publish(issues, table_folder(spark, "id_resolution_issues"))
-    return publish(typed_master(master), table_folder(spark, "patient_master_multi_hop"))
+    return publish(typed_master(master), table_folder(spark, "patient_master_multi_hop"), unique_key=K)
 
 
 # The whole-chain master restated: the one-hop map of the master SQL is swapped for the final

@@ -96,19 +96,24 @@ def invalid_json_rows(df: DataFrame, *columns: str) -> DataFrame:
     return df.where(bad)
 
 
-def publish(df: DataFrame, folder: VersionedFolder, json_columns=()) -> DataFrame:
-    """Write ``df`` as a new run, check its JSON columns parse, commit, and return the run.
+def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
+    """Keys (null counted as one key) that occur more than once."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
-    The check runs on the written files, so the plan is computed once. A run that fails the
-    check is never committed, so readers keep seeing the previous result; its folder stays
-    for inspection.
+
+def publish(df: DataFrame, folder: VersionedFolder, json_columns=(), unique_key: str | None = None) -> DataFrame:
+    """Write ``df`` as a new run, check it, commit, and return the run as written.
+
+    Checks (JSON columns parse, key unique) run on the written files, so the plan is computed
+    once. A run that fails a check is never committed, so readers keep seeing the previous
+    result; its folder stays for inspection.
     """
     run_id = folder.write(df)
     written = folder.read(df.schema, run_id)
-    if json_columns:
-        bad = invalid_json_rows(written, *json_columns).limit(1).count()
-        if bad:
-            raise ValueError(f"{folder.base} run {run_id}: JSON column(s) {json_columns} do not parse")
+    if json_columns and invalid_json_rows(written, *json_columns).limit(1).count():
+        raise ValueError(f"{folder.base} run {run_id}: JSON column(s) {json_columns} do not parse")
+    if unique_key and duplicate_keys(written, unique_key).limit(1).count():
+        raise ValueError(f"{folder.base} run {run_id}: key {unique_key} is not unique")
     folder.commit(run_id)
     return written
 
