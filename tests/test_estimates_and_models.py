@@ -14,7 +14,7 @@ from conftest import data_root
 from oracle import duck
 from unirecord.operators.addresses import postcode_kind, standardize_line, standardize_postcode
 from unirecord.operators.linkage import linkage_weights
-from unirecord.operators.profiling import repair_double_encoding
+from unirecord.operators.profiling import repair_columns, repair_double_encoding
 from unirecord.plans import documents, linkage, master, quality, sketches
 
 
@@ -76,6 +76,14 @@ def test_garbled_repair_matches_codec(spark):
         assert r.raw_value.encode("cp1252").decode("utf-8") == r.repaired_value != r.raw_value
 
 
+def test_repair_columns_keeps_raw_and_flags_rows(spark):
+    # Invented names, one double-encoded.
+    df = spark.createDataFrame([("Ã‰lodie", "ok"), ("Anne", "BÃ©ziers")], "a string, b string")
+    rows = repair_columns(df, ["a", "b"]).collect()
+    assert [(r.a, r.a_raw, r.b, r.b_raw, r.repaired_columns) for r in rows] == [
+        ("Élodie", "Ã‰lodie", "ok", "ok", ["a"]), ("Anne", "Anne", "Béziers", "BÃ©ziers", ["b"])]
+
+
 def test_address_standardization_rules(spark):
     df = spark.createDataFrame([("12 av. Victor-Hugo", "6900"), ("3 bd  Haussmann ", " 75009 "), ("7 r. de l'Église", "L-1234"),
                                 ("Rue du Port", None)], "line string, cp string")

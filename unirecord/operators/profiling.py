@@ -50,3 +50,19 @@ def repair_double_encoding(c: Column) -> Column:
     as_bytes = F.encode(F.translate(c, CP1252_HIGH_CHARS, latin_stand_ins), "ISO-8859-1")
     repaired = F.try_validate_utf8(as_bytes.cast("string"))
     return F.when(c.rlike(cp1252_only), repaired)
+
+
+def repair_columns(df: DataFrame, columns: Sequence[str], flag: str = "repaired_columns") -> DataFrame:
+    """Repair double-encoded text in ``columns`` row by row, keeping an audit trail.
+
+    Each repaired column keeps its raw value in ``<column>_raw``; ``flag`` lists the columns
+    that were changed on that row (empty when none), so repaired rows can be reviewed.
+    """
+    out = df
+    changed = []
+    for c in columns:
+        fixed = repair_double_encoding(F.col(c))
+        was_changed = fixed.isNotNull() & (fixed != F.col(c))
+        out = out.withColumn(f"{c}_raw", F.col(c)).withColumn(c, F.when(was_changed, fixed).otherwise(F.col(c)))
+        changed.append(F.when(F.col(f"{c}_raw").isNotNull() & (F.col(c) != F.col(f"{c}_raw")), F.lit(c)))
+    return out.withColumn(flag, F.filter(F.array(*changed), lambda x: x.isNotNull()))

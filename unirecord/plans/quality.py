@@ -18,7 +18,7 @@ from unirecord.functions.dates import date_layout, parse_date
 from unirecord.functions.text import is_blank
 from unirecord.operators import consolidation as C
 from unirecord.operators.identity import canonical_id_map, resolve_ids
-from unirecord.operators.profiling import duplicate_measures, repair_double_encoding, value_counts
+from unirecord.operators.profiling import duplicate_measures, repair_columns, repair_double_encoding, value_counts
 from unirecord.operators.standardize import standardize_patients
 from unirecord.plans import sqlparts as S
 from unirecord.sources.extracts import EXTRACTS, LANDED_AT, read_extract
@@ -286,7 +286,15 @@ GARBLE_COLUMNS = {
 
 
 def garbled_text_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Text double-encoded through Windows-1252, with the proposed repair next to the raw value."""
+    """Text double-encoded through Windows-1252, with the proposed repair next to the raw value.
+
+    The affected rows themselves are published for audit, repaired, with each raw value kept
+    in ``<column>_raw`` and the repaired columns listed per row. Returns one row per column and
+    distinct raw value that has a repair, with its number of rows.
+    """
+    for table, cols in GARBLE_COLUMNS.items():
+        audit = repair_columns(_read(spark, folder, table), cols)
+        publish(audit.where(F.size("repaired_columns") > 0), table_folder(spark, f"repaired_{table}"))
     parts = []
     for table, cols in GARBLE_COLUMNS.items():
         counts = value_counts(_read(spark, folder, table), cols, table).where(F.col("value").isNotNull())
