@@ -101,18 +101,39 @@ def _patients(spark, folder):
                     F.col("date_naissance_norm").alias("birth"), "gender_fhir", "postcode", "city")
 
 
-def candidate_pairs(patients: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Pairs to score: patients sharing a block (surname sound and birth year), plus every pair
-    of canonical patients linked by merges (the known duplicates), labelled by that link."""
-    block = F.concat_ws("|", F.soundex(F.col("family")), F.year("birth").cast("string"))
-    b = patients.where(F.col("family").isNotNull() & F.col("birth").isNotNull()).select(K, block.alias("blk"))
-    blocked = (b.alias("a").join(b.alias("b"), "blk").where(F.col(f"a.{K}") < F.col(f"b.{K}"))
-               .select(F.col(f"a.{K}").alias("id_a"), F.col(f"b.{K}").alias("id_b")))
-    c = clusters.select(F.col("ipp").alias("cid"), "cluster_id").join(
-        patients.select(K), F.col("cid") == F.col(K), "left_semi")
-    linked = (c.alias("a").join(c.alias("b"), "cluster_id").where(F.col("a.cid") < F.col("b.cid"))
-              .select(F.col("a.cid").alias("id_a"), F.col("b.cid").alias("id_b")))
-    pairs = blocked.union(linked).distinct()
+# Hash buckets per birth year for contrast pairs.
+CONTRAST_BUCKETS = 64
+
+
+def candidate_pairs(patients: DataFrame, clusters: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of canonical patients to score, each formed without pairing whole groups.
+
+    * known duplicates: the two canonical ids of every merge link (one pair per link);
+    * look-alikes: patients with equal surname, birth date and gender, as in the probable
+      duplicate rule;
+    * contrast pairs: each patient with the smallest id of the next hash bucket of its birth
+      year, one pair per patient.
+
+    The label is 1 when both patients lie in the same merge cluster.
+    """
+    ids = patients.select(K)
+    known = (links.join(ids, F.col("id_a") == F.col(K), "left_semi")
+             .join(ids, F.col("id_b") == F.col(K), "left_semi"))
+    rule_cols = ("family", "birth", "gender_fhir")
+    r = patients.where(F.col("family").isNotNull() & (F.col("family") != "") & F.col("birth").isNotNull()
+                       & (F.col("gender_fhir") != "unknown")).select(K, *rule_cols)
+    look_alike = (r.select(F.col(K).alias("id_a"), *rule_cols).join(r.select(F.col(K).alias("id_b"), *rule_cols),
+                                                                     list(rule_cols))
+                  .where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b"))
+    bucketed = patients.where(F.col("birth").isNotNull()).select(
+        K, F.year("birth").alias("y"), F.pmod(F.xxhash64(K), F.lit(CONTRAST_BUCKETS)).alias("b"))
+    reps = bucketed.groupBy(F.col("y").alias("ry"), F.col("b").alias("rb")).agg(F.min(K).alias("rep"))
+    nxt = bucketed.withColumn("nb", F.pmod(F.col("b") + 1, F.lit(CONTRAST_BUCKETS)))
+    contrast = (nxt.join(reps, (F.col("y") == F.col("ry")) & (F.col("nb") == F.col("rb")))
+                .where(F.col(K) != F.col("rep"))
+                .select(F.least(K, "rep").alias("id_a"), F.greatest(K, "rep").alias("id_b")))
+    pairs = known.unionByName(look_alike).unionByName(contrast).distinct()
+    c = clusters.select(F.col("ipp").alias("cid"), "cluster_id")
     ca = c.select(F.col("cid").alias("la"), F.col("cluster_id").alias("ca"))
     cb = c.select(F.col("cid").alias("lb"), F.col("cluster_id").alias("cb"))
     return (pairs.join(ca, F.col("id_a") == F.col("la"), "left").join(cb, F.col("id_b") == F.col("lb"), "left")
@@ -120,6 +141,17 @@ def candidate_pairs(patients: DataFrame, clusters: DataFrame) -> DataFrame:
                     F.coalesce(F.col("ca") == F.col("cb"), F.lit(False)).cast("double").alias("label")))
 
 
+def merge_links(lifecycle: DataFrame) -> DataFrame:
+    """Canonical id pairs (id_a < id_b) joined by a merge link, both ends resolved one hop."""
+    id_map = canonical_id_map(lifecycle).select(F.col("ipp_source").alias("s"), F.col(K).alias("c")).distinct()
+    edges = G.merge_edges(lifecycle)
+    a = edges.join(id_map, edges["src"] == id_map["s"], "left").select(
+        "src", "dst", F.coalesce("c", "src").alias("ca"))
+    b = a.join(id_map, a["dst"] == id_map["s"], "left").select("ca", F.coalesce("c", "dst").alias("cb"))
+    return (b.where(F.col("ca") != F.col("cb"))
+            .select(F.least("ca", "cb").alias("id_a"), F.greatest("ca", "cb").alias("id_b")).distinct())
+
+
 def pair_features(pairs: DataFrame, patients: DataFrame) -> DataFrame:
     a = patients.select(*[F.col(c).alias(f"{c}_a") for c in patients.columns])
     b = patients.select(*[F.col(c).alias(f"{c}_b") for c in patients.columns])
@@ -148,8 +180,9 @@ def duplicate_person_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learn a logistic scorer of 'same real person' for pairs of canonical patients.
 
     Known duplicates are canonical patients joined by merge links (chains and cycles that
-    one-hop resolution leaves apart); other blocked pairs are non-matches. One pair in five,
-    chosen by a hash of the pair, is held out. Returns every scored pair with its split.
+    one-hop resolution leaves apart); look-alike and contrast pairs outside a merge cluster are
+    non-matches (see :func:`candidate_pairs`). One pair in five, chosen by a hash of the pair,
+    is held out. Returns every scored pair with its split.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -161,7 +194,7 @@ def duplicate_person_model(spark: SparkSession, folder: str) -> DataFrame:
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     clusters = G.connected_components(nodes, edges).select(F.col("node").alias("ipp"), "cluster_id")
     patients = G.cut_lineage(_patients(spark, folder))
-    featured = pair_features(candidate_pairs(patients, clusters), patients)
+    featured = pair_features(candidate_pairs(patients, clusters, merge_links(lifecycle)), patients)
     featured = featured.withColumn(
         "split", F.when(F.pmod(F.xxhash64("id_a", "id_b"), F.lit(5)) == 0, "test").otherwise("train"))
     featured = G.cut_lineage(featured)
