@@ -154,3 +154,15 @@ def test_history_spans_and_rerun(spark, scratch_dir):
         ("B", "b1", d(2015, 12, 31), d(2017, 12, 31), False),
         ("B", "b1", d(2018, 12, 31), None, True),
     ]
+
+
+def test_exports_write_where_asked(spark, scratch_dir):
+    from conftest import data_root
+    from unirecord.plans import exports
+
+    folder = os.path.join(data_root(), "sf0.001")
+    out = os.path.join(scratch_dir, "master_out")
+    written = exports.patient_master(spark, folder, out=out)
+    runs = [d for d in os.listdir(out) if d.startswith("run=")]
+    assert len(runs) == 1 and os.path.isdir(os.path.join(out, "_committed", runs[0]))
+    assert written.count() == VersionedFolder(spark, out).read().count()

@@ -235,15 +235,22 @@ def multi_hop_master_frame(spark: SparkSession, folder: str) -> tuple[DataFrame,
     return C.assemble_master(survivors, addresses, decisions), resolution
 
 
-def patient_master_multi_hop(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the whole-chain master and a report of ids on cycles or with conflicts."""
-    from unirecord.sources.sinks import publish, table_folder
+def patient_master_multi_hop(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish the whole-chain master and a report of ids on cycles or with conflicts.
+
+    ``out`` is the folder holding both (``master`` and ``id_resolution_issues``); by default
+    they go under the session's warehouse.
+    """
     from unirecord.plans.exports import typed_master
+    from unirecord.sources.sinks import VersionedFolder, publish, table_folder
+
+    def target(name):
+        return VersionedFolder(spark, f"{out.rstrip('/')}/{name}") if out else table_folder(spark, name)
 
     master, resolution = multi_hop_master_frame(spark, folder)
     issues = resolution.where(F.col("in_cycle") | F.col("conflict"))
-    publish(issues, table_folder(spark, "id_resolution_issues"))
-    return publish(typed_master(master), table_folder(spark, "patient_master_multi_hop"), unique_key=K)
+    publish(issues, target("id_resolution_issues"))
+    return publish(typed_master(master), target("patient_master_multi_hop"), unique_key=K)
 
 
 # The whole-chain master restated: the one-hop map of the master SQL is swapped for the final

@@ -22,7 +22,7 @@ from unirecord.operators.profiling import duplicate_measures, repair_columns, re
 from unirecord.operators.standardize import standardize_patients
 from unirecord.plans import sqlparts as S
 from unirecord.sources.extracts import EXTRACTS, LANDED_AT, read_extract
-from unirecord.sources.sinks import publish, table_folder
+from unirecord.sources.sinks import VersionedFolder, publish, table_folder
 
 K = "ipp_canonique"
 
@@ -285,7 +285,7 @@ GARBLE_COLUMNS = {
 }
 
 
-def garbled_text_repair(spark: SparkSession, folder: str) -> DataFrame:
+def garbled_text_repair(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Text double-encoded through Windows-1252, with the proposed repair next to the raw value.
 
     The affected rows themselves are published for audit, repaired, with each raw value kept
@@ -294,7 +294,7 @@ def garbled_text_repair(spark: SparkSession, folder: str) -> DataFrame:
     """
     for table, cols in GARBLE_COLUMNS.items():
         audit = repair_columns(_read(spark, folder, table), cols)
-        publish(audit.where(F.size("repaired_columns") > 0), table_folder(spark, f"repaired_{table}"))
+        publish(audit.where(F.size("repaired_columns") > 0), _target(spark, f"repaired_{table}", out))
     parts = []
     for table, cols in GARBLE_COLUMNS.items():
         counts = value_counts(_read(spark, folder, table), cols, table).where(F.col("value").isNotNull())
@@ -414,14 +414,21 @@ def validate_extract(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     return quarantine, clean
 
 
-def extract_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Set aside rows breaking basic rules, pass clean rows on, and count breaking rows."""
+def _target(spark, name, out):
+    return VersionedFolder(spark, f"{out.rstrip('/')}/{name}") if out else table_folder(spark, name)
+
+
+def extract_validation_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Set aside rows breaking basic rules, pass clean rows on, and count breaking rows.
+
+    Writes ``clean_<table>`` and ``quarantine`` under ``out`` (default: the warehouse).
+    """
     quarantined = None
     for name in EXTRACTS:
         quarantine, clean = validate_extract(_read(spark, folder, name), name)
-        publish(clean, table_folder(spark, f"clean_{name}"))
+        publish(clean, _target(spark, f"clean_{name}", out))
         quarantined = quarantine if quarantined is None else quarantined.unionByName(quarantine)
-    written = publish(quarantined, table_folder(spark, "quarantine"))
+    written = publish(quarantined, _target(spark, "quarantine", out))
     return written.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("rows"))
 
 
