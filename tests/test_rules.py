@@ -39,11 +39,11 @@ def test_null_sentinels(spark):
 def test_parse_dates(spark):
     values = ["1985-03-12", "12/03/1985", "09-01-1973", "1965/09/30", "09/01/1973",
               " 1985-03-12", "1985-03-12 ", "1985-3-12", "12/3/1985", "12/03/85", "1985-03-12 10:00",
-              "31/02/1990", "00/00/0000", "inconnu", "19850312", "03/31/1985", None]
+              "31/02/1990", "00/00/0000", "inconnu", "19850312", "03/31/1985", "0000-01-01", "15/06/0000", None]
     got = _apply(spark, parse_date, values)
     assert got[:5] == [dt.date(1985, 3, 12), dt.date(1985, 3, 12), dt.date(1973, 1, 9),
                        dt.date(1965, 9, 30), dt.date(1973, 1, 9)]
-    assert got[5:] == [None] * 12
+    assert got[5:] == [None] * 14
 
 
 def test_date_layout(spark):

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Four digits other than 0000: there is no year zero in the calendar.
+_YEAR = r"([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])"
 # Accepted layouts, tried in this order; the first that parses wins. Each is paired with the
 # exact shape it must have, so padding, one-digit fields and two-digit years never parse.
 DATE_LAYOUTS: tuple[tuple[str, str], ...] = (
-    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-    ("dd/MM/yyyy", r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
-    ("dd-MM-yyyy", r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"),
-    ("yyyy/MM/dd", r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"),
+    ("yyyy-MM-dd", rf"^{_YEAR}-[0-9]{{2}}-[0-9]{{2}}$"),
+    ("dd/MM/yyyy", rf"^[0-9]{{2}}/[0-9]{{2}}/{_YEAR}$"),
+    ("dd-MM-yyyy", rf"^[0-9]{{2}}-[0-9]{{2}}-{_YEAR}$"),
+    ("yyyy/MM/dd", rf"^{_YEAR}/[0-9]{{2}}/[0-9]{{2}}$"),
 )
 
 

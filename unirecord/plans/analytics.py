@@ -295,8 +295,8 @@ def top_cities(spark: SparkSession, folder: str, top: int = TOP_CITIES) -> DataF
     """The cities with most canonical patients currently living there (top-k report)."""
     rows = C.current_address_rows(_read(spark, folder, "address_history"), _id_map(spark, folder))
     city = F.upper(F.trim(F.col("ville")))
-    counts = (rows.where(city.isNotNull() & (city != "")).groupBy(city.alias("city"))
-              .agg(F.count(K).alias("patients")))
+    counts = (rows.where(F.col(K).isNotNull() & city.isNotNull() & (city != "")).groupBy(city.alias("city"))
+              .agg(F.count(F.lit(1)).alias("patients")))
     ranked = counts.orderBy(F.col("patients").desc(), F.col("city").asc()).limit(top)
     # The window sees at most `top` rows, so ranking them in one partition is free.
     w = Window.orderBy(F.col("patients").desc(), F.col("city").asc())
@@ -305,8 +305,8 @@ def top_cities(spark: SparkSession, folder: str, top: int = TOP_CITIES) -> DataF
 
 TOP_CITIES_SQL = f"""
 WITH id_map AS ({S.ID_MAP}), {S.CURRENT_ADDRESS_CTES},
-c AS (SELECT upper(trim(ville, ' ')) AS city, count(ipp_canonique) AS patients FROM current_addr
-      WHERE upper(trim(ville, ' ')) <> '' GROUP BY 1)
+c AS (SELECT upper(trim(ville, ' ')) AS city, count(*) AS patients FROM current_addr
+      WHERE ipp_canonique IS NOT NULL AND upper(trim(ville, ' ')) <> '' GROUP BY 1)
 SELECT (row_number() OVER (ORDER BY patients DESC, city ASC))::INTEGER AS rank, city, patients
 FROM c ORDER BY patients DESC, city ASC LIMIT 20
 """
