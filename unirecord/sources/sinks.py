@@ -110,14 +110,32 @@ def publish(df: DataFrame, folder: VersionedFolder, json_columns=(), unique_key:
     """
     run_id = folder.write(df)
     written = folder.read(df.schema, run_id)
-    if json_columns and invalid_json_rows(written, *json_columns).limit(1).count():
+    bad_json, repeated = _run_problems(written, json_columns, unique_key)
+    if bad_json:
         raise ValueError(f"{folder.base} run {run_id}: JSON column(s) {json_columns} do not parse")
-    if unique_key and duplicate_keys(written, unique_key).limit(1).count():
+    if repeated:
         raise ValueError(f"{folder.base} run {run_id}: key {unique_key} is not unique")
     folder.commit(run_id)
     return written
 
 
+def _run_problems(written: DataFrame, json_columns, unique_key) -> tuple[int, int]:
+    """Rows with unparseable JSON and keys seen more than once, counted in one pass."""
+    if not json_columns and not unique_key:
+        return 0, 0
+    bad = F.lit(False)
+    for c in json_columns:
+        bad = bad | (F.col(c).isNotNull() & F.try_parse_json(F.col(c)).isNull())
+    flagged = written.select((F.col(unique_key) if unique_key else F.lit(None)).alias("__k"),
+                             bad.cast("int").alias("__bad"))
+    if unique_key:
+        per_key = flagged.groupBy("__k").agg(F.count(F.lit(1)).alias("n"), F.sum("__bad").alias("bad"))
+        row = per_key.agg(F.sum("bad").alias("bad"), F.count_if(F.col("n") > 1).alias("rep")).first()
+    else:
+        row = flagged.agg(F.sum("__bad").alias("bad"), F.lit(0).alias("rep")).first()
+    return int(row["bad"] or 0), int(row["rep"] or 0)
+
+
 def write_csv(df: DataFrame, folder: VersionedFolder) -> str:
     """Write ``df`` as UTF-8 CSV with a header into a new run of ``folder``."""
     folder.fmt, folder.options = "csv", dict(CSV_WRITE_OPTIONS)
