@@ -102,7 +102,7 @@ def _world(spark):
 def test_incremental_master_equals_rebuild_and_is_idempotent(spark, scratch_dir):
     world = _world(spark)
     full = C.patient_master(*[world[n] for n in ("patient_records", "ipp_lifecycle", "address_history", "research_optouts")])
-    inc = IncrementalMaster(spark, os.path.join(scratch_dir, "inc"))
+    inc = IncrementalMaster(spark, os.path.join(scratch_dir, "inc"), compact_every=2)
     for year in range(2016, 2020):
         batch = {n: df.where(F.year("loaded_at") == year) for n, df in world.items()}
         assert inc.apply(year, batch)
@@ -110,6 +110,7 @@ def test_incremental_master_equals_rebuild_and_is_idempotent(spark, scratch_dir)
     assert not inc.apply(2019, {n: df for n, df in world.items()})        # reapplying changes nothing
     assert _master_rows(inc.current()) == _master_rows(full)
     assert "R" not in {r.ipp_canonique for r in inc.current().collect()}  # moved under A by the late row
+    assert inc.log.latest_snapshot() == 2019                             # compacted along the way
 
 
 def test_stream_jobs_equal_batch_with_files_arriving_over_time(spark, scratch_dir):
