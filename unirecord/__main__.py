@@ -15,11 +15,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from unirecord.plans import addresses, analytics, documents, exports, identity, linkage, master, quality, sketches
+from unirecord.plans import addresses, analytics, documents, exports, identity, linkage, master, quality, releases, sketches
 from unirecord.sources.sinks import VersionedFolder
 from unirecord.streaming import jobs as streams
 
-MODULES = (master, exports, analytics, identity, quality, sketches, linkage, documents, addresses, streams)
+MODULES = (master, exports, analytics, identity, quality, sketches, linkage, documents, addresses, releases, streams)
 
 
 def available_jobs() -> dict:
