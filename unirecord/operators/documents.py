@@ -46,7 +46,3 @@ def fhir_patient(id_col: str = "ipp_canonique", family_col: str = "nom_naissance
         _iso_date(death_col).alias("deceasedDateTime"),
     )
     return to_compact_json(doc)
-
-
-def with_fhir_patient(df: DataFrame, out_col: str = "patient_fhir_json") -> DataFrame:
-    return df.withColumn(out_col, fhir_patient())

@@ -87,20 +87,6 @@ def table_folder(spark: SparkSession, name: str, fmt: str = "parquet", options=N
     return VersionedFolder(spark, f"{output_root(spark)}/unirecord/{name}", fmt, options)
 
 
-def invalid_json_rows(df: DataFrame, *columns: str) -> DataFrame:
-    """Rows where a non-null value of any of ``columns`` does not parse as JSON."""
-    bad = None
-    for c in columns:
-        cond = F.col(c).isNotNull() & F.try_parse_json(F.col(c)).isNull()
-        bad = cond if bad is None else (bad | cond)
-    return df.where(bad)
-
-
-def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    """Keys (null counted as one key) that occur more than once."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-
-
 def publish(df: DataFrame, folder: VersionedFolder, json_columns=(), unique_key: str | None = None) -> DataFrame:
     """Write ``df`` as a new run, check it, commit, and return the run as written.
 
