@@ -167,3 +167,22 @@ def test_exports_write_where_asked(spark, scratch_dir):
     runs = [d for d in os.listdir(out) if d.startswith("run=")]
     assert len(runs) == 1 and os.path.isdir(os.path.join(out, "_committed", runs[0]))
     assert written.count() == VersionedFolder(spark, out).read().count()
+
+
+def test_stream_keeps_running_with_a_trigger_interval(spark, scratch_dir):
+    from conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.001")
+    out = os.path.join(scratch_dir, "dedup")
+    J.streaming_record_dedup(spark, folder, out=out, every="1 second")
+    running = [q for q in spark.streams.active if q.isActive]
+    try:
+        assert running
+        for q in running:
+            q.processAllAvailable()
+        rows = J._read_or_empty(spark, f"{out}/data", PATIENT_RECORDS.schema())
+        assert rows_of_spark(rows) == rows_of_spark(
+            spark.read.parquet(os.path.join(folder, "patient_records.parquet")).distinct())
+    finally:
+        for q in running:
+            q.stop()
