@@ -11,7 +11,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from oracle import duck
+from oracle import duck, rows_of_spark
 from unirecord.operators.addresses import postcode_kind, standardize_line, standardize_postcode
 from unirecord.operators.linkage import linkage_weights
 from unirecord.operators.profiling import repair_columns, repair_double_encoding
@@ -125,3 +125,31 @@ def test_duplicate_model_held_out_auc(spark, sf001):
     assert test.where(F.col("label") == 1).count() > 10
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(test)
     assert auc > 0.85
+
+
+def test_full_fhir_round_trips_to_its_sources(spark):
+    """Fields read back from the documents equal the values computed on their own."""
+    from unirecord.operators import consolidation as C
+    from unirecord.operators.identity import canonical_id_map, resolve_ids
+    from unirecord.sources.extracts import read_extract
+
+    folder = os.path.join(data_root(), "odd")
+    docs = documents.fhir_full_patient(spark, folder)
+    schema = ("struct<id:string,gender:string,birthDate:string,"
+              "identifier:array<struct<use:string,value:string>>,"
+              "name:array<struct<use:string,family:string,given:array<string>>>>")
+    parsed = docs.select(F.from_json("patient_fhir_json", schema).alias("d")).select(
+        F.col("d.id").alias("ipp_canonique"), F.col("d.gender").alias("gender"), F.col("d.birthDate").alias("birth"),
+        F.array_sort(F.transform(F.filter("d.identifier", lambda i: i.use == "old"), lambda i: i.value)).alias("old"),
+        F.filter("d.name", lambda n: n.use == "official")[0].family.alias("family"))
+    id_map = canonical_id_map(read_extract(spark, folder, "ipp_lifecycle"))
+    records = read_extract(spark, folder, "patient_records")
+    s = C.survivorship(C.standardized_resolved(records, id_map)).where(F.col("ipp_canonique").isNotNull())
+    former = (resolve_ids(records.select("ipp"), id_map)
+              .where(F.col("ipp").isNotNull() & (F.col("ipp") != F.col("ipp_canonique")))
+              .groupBy("ipp_canonique").agg(F.array_sort(F.collect_set("ipp")).alias("old")))
+    want = s.join(former, "ipp_canonique", "left").select(
+        "ipp_canonique", F.col("gender_fhir").alias("gender"),
+        F.date_format("date_naissance_norm", "yyyy-MM-dd").alias("birth"),
+        F.coalesce("old", F.array().cast("array<string>")).alias("old"), F.col("nom_naissance_norm").alias("family"))
+    assert rows_of_spark(parsed) == rows_of_spark(want)

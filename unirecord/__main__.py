@@ -49,7 +49,9 @@ def main(argv=None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"unirecord-{args.job}").getOrCreate()
+    # A batch run needs no web UI; keep it off so the job opens no port of its own.
+    spark = (SparkSession.builder.appName(f"unirecord-{args.job}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     fn = jobs[args.job]
     kwargs = {"out": args.out} if args.out and "out" in inspect.signature(fn).parameters else {}
     result = fn(spark, args.folder, **kwargs)
