@@ -153,3 +153,22 @@ def test_full_fhir_round_trips_to_its_sources(spark):
         F.date_format("date_naissance_norm", "yyyy-MM-dd").alias("birth"),
         F.coalesce("old", F.array().cast("array<string>")).alias("old"), F.col("nom_naissance_norm").alias("family"))
     assert rows_of_spark(parsed) == rows_of_spark(want)
+
+
+def test_shared_address_patients_matches_grouping_by_hand(spark):
+    from collections import Counter
+
+    from unirecord.operators import consolidation as C
+    from unirecord.operators.identity import canonical_id_map
+    from unirecord.plans.addresses import shared_address_patients, standardize_addresses
+    from unirecord.sources.extracts import read_extract
+
+    folder = os.path.join(data_root(), "odd")
+    id_map = canonical_id_map(read_extract(spark, folder, "ipp_lifecycle"))
+    current = C.current_address_rows(read_extract(spark, folder, "address_history"), id_map)
+    rows = standardize_addresses(current).select("ipp_canonique", "line_std", "postcode_std", "address_key").collect()
+    keep = [r for r in rows if r.ipp_canonique is not None and r.line_std is not None and r.postcode_std is not None]
+    sizes = Counter(r.address_key for r in keep)
+    want = Counter((r.address_key, r.ipp_canonique, sizes[r.address_key]) for r in keep if sizes[r.address_key] >= 2)
+    got = Counter(tuple(r) for r in shared_address_patients(spark, folder).collect())
+    assert got == want

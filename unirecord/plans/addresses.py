@@ -33,3 +33,24 @@ def address_standardization(spark: SparkSession, folder: str) -> DataFrame:
     return standardize_addresses(read_extract(spark, folder, "address_history")).select(
         "ipp", "ligne_adresse", "code_postal", "ville", "pays", "line_std", "postcode_std", "postcode_kind",
         "city_std", "country_std", "address_key")
+
+
+def shared_address_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical patients whose standardised current address is shared with other patients.
+
+    One row per such patient with the address key and how many patients share it: a source of
+    candidates for duplicate review (same person under several ids) and of collective homes.
+    Built from per-address counts joined back to patients, so a busy address never turns into
+    pairs of patients.
+    """
+    from unirecord.operators import consolidation as C
+    from unirecord.operators.identity import canonical_id_map
+
+    id_map = canonical_id_map(read_extract(spark, folder, "ipp_lifecycle"))
+    current = C.current_address_rows(read_extract(spark, folder, "address_history"), id_map)
+    keyed = standardize_addresses(current.where(F.col("ipp_canonique").isNotNull())).where(
+        F.col("line_std").isNotNull() & F.col("postcode_std").isNotNull())
+    counts = keyed.groupBy(F.col("address_key").alias("k")).agg(F.count(F.lit(1)).alias("patients_at_address"))
+    shared = counts.where(F.col("patients_at_address") >= 2)
+    return (keyed.join(shared, keyed["address_key"] == shared["k"])
+            .select("address_key", "ipp_canonique", "patients_at_address"))
