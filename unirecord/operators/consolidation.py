@@ -58,6 +58,19 @@ def standardized_resolved(records: DataFrame, id_map: DataFrame) -> DataFrame:
     return standardize_patients(resolve_ids(records, id_map))
 
 
+def best_record_per_id(records: DataFrame) -> DataFrame:
+    """The preferred standardised record of each raw id, before any id resolution.
+
+    All records of one raw id share its lifecycle rows, hence its status and canonical ids, so
+    the survivor of a canonical patient is always the preferred record of one of its raw ids.
+    Picking per raw id first shuffles each record once, by raw id; the join to the id map then
+    reuses that partitioning and only one row per id moves on to the canonical-id shuffle.
+    """
+    std = standardize_patients(records)
+    order = [F.when(is_blank("date_fin_validite"), 0).otherwise(1).asc()] + survivor_order()[3:]
+    return best_per_key(std, "ipp", order)
+
+
 def survivorship(resolved: DataFrame, status_col: str = CLEAN_STATUS) -> DataFrame:
     """One standardised record per canonical id (null ids form one group), returned whole.
 
@@ -82,8 +95,15 @@ def address_order() -> list[Column]:
 
 
 def current_address_rows(addresses: DataFrame, id_map: DataFrame) -> DataFrame:
-    """The kept open address row per canonical id (null id included)."""
-    return best_per_key(open_addresses(addresses, id_map), CANONICAL_ID, address_order())
+    """The kept open address row per canonical id (null id included).
+
+    Open rows are first reduced to the preferred one per raw id (own-id preference is the same
+    for every row of a raw id), then resolved and picked per canonical id.
+    """
+    rows = open_period_filter(addresses).withColumn("adresse_json", address_json())
+    per_id = best_per_key(rows, "ipp", [parse_date("date_debut").desc_nulls_last(),
+                                        F.col("adresse_json").desc_nulls_last()])
+    return best_per_key(resolve_ids(per_id, id_map), CANONICAL_ID, address_order())
 
 
 def current_address(addresses: DataFrame, id_map: DataFrame) -> DataFrame:
@@ -116,9 +136,16 @@ def opt_out_order() -> list[Column]:
 
 
 def current_opt_out(optouts: DataFrame, id_map: DataFrame) -> DataFrame:
-    """The latest research decision per canonical id, orphan ids included."""
-    resolved = recoded_opt_outs(resolve_ids(optouts, id_map))
-    return best_per_key(resolved, CANONICAL_ID, opt_out_order()).select(*OPT_OUT_COLUMNS)
+    """The latest research decision per canonical id, orphan ids included.
+
+    Decisions are first reduced to the preferred one per raw id (date, then flag and token),
+    then resolved and picked per canonical id with the full order.
+    """
+    recoded = recoded_opt_outs(optouts)
+    per_id = best_per_key(recoded, "ipp", [F.col("date_recueil_opposition").desc_nulls_last(),
+                                           F.col("opposition_recherche").desc_nulls_last(),
+                                           F.col("opposition_recherche_raw").desc_nulls_last()])
+    return best_per_key(resolve_ids(per_id, id_map), CANONICAL_ID, opt_out_order()).select(*OPT_OUT_COLUMNS)
 
 
 def assemble_master(survivors: DataFrame, addresses: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -127,10 +154,15 @@ def assemble_master(survivors: DataFrame, addresses: DataFrame, decisions: DataF
     return enriched.withColumn("patient_fhir_json", fhir_patient()).select(*MASTER_COLUMNS)
 
 
+def survivors_of(records: DataFrame, id_map: DataFrame) -> DataFrame:
+    """One survivor per canonical id, picking per raw id first (see :func:`best_record_per_id`)."""
+    return survivorship(resolve_ids(best_record_per_id(records), id_map))
+
+
 def patient_master(records: DataFrame, lifecycle: DataFrame, addresses: DataFrame,
                    optouts: DataFrame) -> DataFrame:
     """One row per canonical patient with current address, latest decision and FHIR document."""
     id_map = canonical_id_map(lifecycle)
-    survivors = survivorship(standardized_resolved(records, id_map))
+    survivors = survivors_of(records, id_map)
     return assemble_master(survivors, current_address(addresses, id_map),
                            current_opt_out(optouts, id_map))

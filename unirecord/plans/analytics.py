@@ -34,7 +34,7 @@ def _id_map(spark, folder):
 
 def _survivors(spark, folder):
     records = _read(spark, folder, "patient_records")
-    return C.survivorship(C.standardized_resolved(records, _id_map(spark, folder)))
+    return C.survivors_of(records, _id_map(spark, folder))
 
 
 # ---------------------------------------------------------------- master summaries

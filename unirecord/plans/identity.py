@@ -21,7 +21,7 @@ def _read(spark, folder, name):
 
 def _survivors(spark, folder):
     records = _read(spark, folder, "patient_records")
-    return C.survivorship(C.standardized_resolved(records, canonical_id_map(_read(spark, folder, "ipp_lifecycle"))))
+    return C.survivors_of(records, canonical_id_map(_read(spark, folder, "ipp_lifecycle")))
 
 
 # ---------------------------------------------------------------- merge chains
@@ -229,7 +229,7 @@ def multi_hop_master_frame(spark: SparkSession, folder: str) -> tuple[DataFrame,
     final = G.cut_lineage(final)
 
     records = _read(spark, folder, "patient_records")
-    survivors = C.survivorship(C.standardized_resolved(records, final))
+    survivors = C.survivors_of(records, final)
     addresses = C.current_address(_read(spark, folder, "address_history"), final)
     decisions = C.current_opt_out(_read(spark, folder, "research_optouts"), final)
     return C.assemble_master(survivors, addresses, decisions), resolution

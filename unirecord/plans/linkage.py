@@ -91,7 +91,7 @@ FEATURES = ("same_family", "family_distance", "same_family_sound", "same_given",
 
 def _patients(spark, folder):
     id_map = canonical_id_map(read_extract(spark, folder, "ipp_lifecycle"))
-    survivors = C.survivorship(C.standardized_resolved(read_extract(spark, folder, "patient_records"), id_map))
+    survivors = C.survivors_of(read_extract(spark, folder, "patient_records"), id_map)
     addresses = C.current_address_rows(read_extract(spark, folder, "address_history"), id_map)
     addr = addresses.select(F.col(K).alias("ak"), _nonempty(F.trim("code_postal")).alias("postcode"),
                             _nonempty(F.upper(F.trim("ville"))).alias("city"))

@@ -169,7 +169,7 @@ FROM patient_records t LEFT JOIN id_map m ON t.ipp = m.ipp_source
 def _survivors(spark, folder):
     records = _read(spark, folder, "patient_records")
     id_map = _id_map(_read(spark, folder, "ipp_lifecycle"))
-    return C.survivorship(C.standardized_resolved(records, id_map))
+    return C.survivors_of(records, id_map)
 
 
 def survivorship(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,7 +257,7 @@ SELECT ipp_canonique, {S.fhir_patient()} AS patient_fhir_json FROM survivors
 def _master_parts(spark, folder):
     id_map = _id_map(_read(spark, folder, "ipp_lifecycle"))
     records = _read(spark, folder, "patient_records")
-    survivors = C.survivorship(C.standardized_resolved(records, id_map))
+    survivors = C.survivors_of(records, id_map)
     addresses = C.current_address(_read(spark, folder, "address_history"), id_map)
     decisions = C.current_opt_out(_read(spark, folder, "research_optouts"), id_map)
     return survivors, addresses, decisions

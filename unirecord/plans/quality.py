@@ -259,7 +259,7 @@ def probable_duplicate_patients(spark: SparkSession, folder: str) -> DataFrame:
     equi-join on that block key; every matching pair is the result itself.
     """
     records = _read(spark, folder, "patient_records")
-    s = C.survivorship(C.standardized_resolved(records, _id_map(spark, folder)))
+    s = C.survivors_of(records, _id_map(spark, folder))
     block = ("nom_naissance_norm", "date_naissance_norm", "gender_fhir")
     s = s.where(F.col(K).isNotNull() & F.col("nom_naissance_norm").isNotNull() & (F.col("nom_naissance_norm") != "")
                 & F.col("date_naissance_norm").isNotNull() & (F.col("gender_fhir") != "unknown")).select(K, *block)
@@ -314,7 +314,7 @@ def orphan_optouts(spark: SparkSession, folder: str) -> DataFrame:
     rows = resolve_ids(_read(spark, folder, "research_optouts"), id_map)
     per_id = rows.groupBy(K).agg(F.count(F.lit(1)).alias("decisions"),
                                  F.count_if(opt_out_flag("opposition")).alias("objections"))
-    survivors = C.survivorship(C.standardized_resolved(_read(spark, folder, "patient_records"), id_map))
+    survivors = C.survivors_of(_read(spark, folder, "patient_records"), id_map)
     return per_id.join(survivors.where(F.col(K).isNotNull()).select(K), K, "left_anti")
 
 
@@ -333,7 +333,7 @@ def orphan_addresses(spark: SparkSession, folder: str) -> DataFrame:
     rows = resolve_ids(_read(spark, folder, "address_history"), id_map)
     per_id = rows.groupBy(K).agg(F.count(F.lit(1)).alias("addresses"),
                                  F.count_if(is_blank("date_fin")).alias("open_addresses"))
-    survivors = C.survivorship(C.standardized_resolved(_read(spark, folder, "patient_records"), id_map))
+    survivors = C.survivors_of(_read(spark, folder, "patient_records"), id_map)
     return per_id.join(survivors.where(F.col(K).isNotNull()).select(K), K, "left_anti")
 
 

@@ -37,8 +37,8 @@ def approx_distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
 def birth_date_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles and deciles of canonical patients' birth dates."""
     records = read_extract(spark, folder, "patient_records")
-    survivors = C.survivorship(C.standardized_resolved(
-        records, canonical_id_map(read_extract(spark, folder, "ipp_lifecycle"))))
+    survivors = C.survivors_of(
+        records, canonical_id_map(read_extract(spark, folder, "ipp_lifecycle")))
     days = survivors.where(F.col(K).isNotNull() & F.col("date_naissance_norm").isNotNull()).select(
         F.unix_date("date_naissance_norm").alias("d"))
     probs = F.array(*[F.lit(q) for q in QUANTILE_PROBABILITIES])
