@@ -34,3 +34,21 @@ def test_scans_read_only_needed_columns(spark):
 def test_summary_is_one_pass_aggregate(spark):
     plan = _plan(analytics.master_summary(spark, os.path.join(data_root(), "sf0.001")))
     assert "HashAggregate" in plan and "Python" not in plan
+
+
+def test_survivors_shuffle_records_once_when_the_map_is_not_broadcast(spark):
+    """With a large id map (no broadcast), records move once by raw id; the join reuses that
+    partitioning and only per-id winners are exchanged by canonical id."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    previous_aqe = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(master.survivorship(spark, os.path.join(data_root(), "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.set("spark.sql.adaptive.enabled", previous_aqe)
+    exchanges = [line for line in plan.splitlines() if "Arguments: hashpartitioning(" in line]
+    assert len(exchanges) == 3, exchanges
+    assert sum("hashpartitioning(ipp#" in line for line in exchanges) == 1
+    assert sum("hashpartitioning(ipp_canonique#" in line for line in exchanges) == 1
