@@ -212,13 +212,16 @@ AS_OF_DATE = dt.date(2020, 1, 1)
 
 def address_as_of_date(spark: SparkSession, folder: str, on: dt.date = AS_OF_DATE) -> DataFrame:
     """The address valid on a given date for each canonical patient, from the history."""
-    rows = resolve_ids(_read(spark, folder, "address_history"), _id_map(spark, folder))
+    rows = _read(spark, folder, "address_history")
     start, end = parse_date("date_debut"), parse_date("date_fin")
     valid = rows.where(valid_on(start, end, is_blank("date_fin"), F.lit(on))).withColumns(
         {"adresse_json": address_json(), "valid_from": start})
+    # The best valid row of each raw id first (own-id preference is equal within a raw id).
+    per_id = best_per_key(valid, "ipp", [F.col("valid_from").desc(), F.col("adresse_json").desc()])
+    resolved = resolve_ids(per_id, _id_map(spark, folder))
     order = [F.col("valid_from").desc(), F.col("ipp").eqNullSafe(F.col(K)).desc(),
              F.col("adresse_json").desc()]
-    return best_per_key(valid, K, order).select(K, "adresse_json", "valid_from")
+    return best_per_key(resolved, K, order).select(K, "adresse_json", "valid_from")
 
 
 ADDRESS_AS_OF_DATE_SQL = f"""
