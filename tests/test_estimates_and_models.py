@@ -172,3 +172,30 @@ def test_shared_address_patients_matches_grouping_by_hand(spark):
     want = Counter((r.address_key, r.ipp_canonique, sizes[r.address_key]) for r in keep if sizes[r.address_key] >= 2)
     got = Counter(tuple(r) for r in shared_address_patients(spark, folder).collect())
     assert got == want
+
+
+def test_address_history_consistency_matches_pick_by_hand(spark):
+    from unirecord.functions.dates import parse_date
+    from unirecord.operators import consolidation as C
+    from unirecord.operators.identity import canonical_id_map, resolve_ids
+    from unirecord.plans.addresses import address_history_consistency, standardize_addresses
+    from unirecord.sources.extracts import read_extract
+
+    folder = os.path.join(data_root(), "odd")
+    id_map = canonical_id_map(read_extract(spark, folder, "ipp_lifecycle"))
+    history = read_extract(spark, folder, "address_history")
+    rows = standardize_addresses(resolve_ids(history, id_map)).select(
+        "ipp_canonique", "ipp", "address_key", parse_date("date_debut").alias("start")).collect()
+    best = {}
+    for r in rows:
+        if r.ipp is None or r.ipp_canonique is None or r.ipp == r.ipp_canonique:
+            continue
+        rank = (r.start is not None, r.start or 0, r.address_key.encode("utf-8"))
+        key = (r.ipp_canonique, r.ipp)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, r.address_key)
+    current = {r.ipp_canonique: r.address_key for r in standardize_addresses(
+        C.current_address_rows(history, id_map)).collect() if r.ipp_canonique is not None}
+    want = {(k, a, key, current.get(k), current.get(k) == key) for (k, a), (_, key) in best.items()}
+    got = {tuple(r) for r in address_history_consistency(spark, folder).collect()}
+    assert got == want and len(got) > 0

@@ -54,3 +54,32 @@ def shared_address_patients(spark: SparkSession, folder: str) -> DataFrame:
     shared = counts.where(F.col("patients_at_address") >= 2)
     return (keyed.join(shared, keyed["address_key"] == shared["k"])
             .select("address_key", "ipp_canonique", "patients_at_address"))
+
+
+def address_history_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """For each retired id filed under a canonical patient, whether the latest address period
+    under that id agrees with the patient's current address, both standardised.
+
+    One row per (canonical patient, alias id having address rows): the alias's latest period
+    (by parsed start, then its standardised key), the current address key (null when the
+    patient has no open address) and ``agrees``. Disagreements point at moves that were never
+    carried over, or at ids merged into the wrong patient.
+    """
+    from unirecord.functions.dates import parse_date
+    from unirecord.operators import consolidation as C
+    from unirecord.operators.identity import canonical_id_map, resolve_ids
+    from unirecord.operators.selection import best_per_key
+
+    id_map = canonical_id_map(read_extract(spark, folder, "ipp_lifecycle"))
+    history = read_extract(spark, folder, "address_history")
+    aliases = standardize_addresses(resolve_ids(history, id_map).where(
+        F.col("ipp").isNotNull() & F.col("ipp_canonique").isNotNull() & (F.col("ipp") != F.col("ipp_canonique"))))
+    latest = best_per_key(aliases, ["ipp_canonique", "ipp"],
+                          [parse_date("date_debut").desc_nulls_last(), F.col("address_key").desc()])
+    current = standardize_addresses(C.current_address_rows(history, id_map).where(F.col("ipp_canonique").isNotNull()))
+    cur = current.select(F.col("ipp_canonique").alias("ck"), F.col("address_key").alias("current_address_key"))
+    joined = latest.join(cur, latest["ipp_canonique"] == cur["ck"], "left")
+    return joined.select(
+        "ipp_canonique", F.col("ipp").alias("alias_ipp"), F.col("address_key").alias("alias_address_key"),
+        "current_address_key",
+        F.coalesce(F.col("address_key") == F.col("current_address_key"), F.lit(False)).alias("agrees"))
