@@ -23,7 +23,7 @@ from unirecord.streaming.incremental import IncrementalMaster
 
 def test_csv_roundtrip_keeps_quotes_accents_and_padding(spark, scratch_dir):
     # Invented values with quotes, commas, accents, padding and a JSON array.
-    rows = [('8001', ' padded ', '["Élodie","Anne"]', dt.date(1990, 1, 2), 'female', '{"a":"b, c"}', True, ' oui ',
+    rows = [('8001', ' padded ', '["Élodie","Anne"]', dt.date(1990, 1, 2), 'female', '{"a":"b, c\nline two"}', True, ' oui ',
              dt.date(2020, 1, 1), '{"x":"\\"q\\""}'),
             ('8002', None, '', None, 'unknown', None, None, None, None, '{}')]
     df = spark.createDataFrame(rows, MASTER_SCHEMA)

@@ -115,6 +115,8 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # A quoted value may hold a line break; each file is then read by one task.
+    "multiLine": "true",
 }
 
 

@@ -31,7 +31,8 @@ CSV_WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "nullValue": "",
 }
-CSV_READ_BACK_OPTIONS = {k: v for k, v in CSV_WRITE_OPTIONS.items()} | {"mode": "FAILFAST"}
+# Reading back: the same options, strict, and quoted line breaks kept inside their value.
+CSV_READ_BACK_OPTIONS = {k: v for k, v in CSV_WRITE_OPTIONS.items()} | {"mode": "FAILFAST", "multiLine": "true"}
 
 
 class VersionedFolder:
