@@ -67,6 +67,8 @@ def best_record_per_id(records: DataFrame) -> DataFrame:
     reuses that partitioning and only one row per id moves on to the canonical-id shuffle.
     """
     std = standardize_patients(records)
+    # The survivor order without its first three keys (status, end of validity, id): status
+    # and id are equal within a raw id, so only the end of validity is restated, first.
     order = [F.when(is_blank("date_fin_validite"), 0).otherwise(1).asc()] + survivor_order()[3:]
     return best_per_key(std, "ipp", order)
 
