@@ -26,6 +26,19 @@ def ship_package(context: SparkContext) -> None:
     context.addPyFile(archive)
 
 
+def map_columns(df: DataFrame, columns: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Like :func:`map_rows`, but ``columns`` yields whole columns, as NumPy arrays of equal length."""
+    arrow = to_arrow_schema(_parse_datatype_string(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        incoming = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for some in columns(incoming):
+            yield pa.RecordBatch.from_arrays([pa.array(c, field.type) for c, field in zip(some, arrow)], schema=arrow)
+
+    ship_package(df.sparkSession.sparkContext)
+    return df.mapInArrow(run, schema)
+
+
 def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """``rows`` gets all rows of a partition one by one and yields the output rows.
 

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from unirecord.llm.batches import map_rows
+from unirecord.llm.batches import map_columns, map_rows
 from unirecord.llm.skew import join_groups
 from unirecord.operators.components import connected_components
 from unirecord.session import cut_lineage
@@ -33,28 +33,35 @@ from unirecord.session import cut_lineage
 PORTION, LOCAL_COUNT = 4_000_000, 3
 #: The most frequent n-grams that are put last; this only bounds memory, not what is found.
 FREQUENT = 500_000
+#: Bits by which tasks skip documents that no comparison needs.
+MARKS = 1 << 22
 
 
-class WordHashes(dict):
-    """Hash of each word; keeps up to ``most`` words."""
+#: An odd number whose powers mark a byte's place in a word, and its inverse modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+BYTE_VALUES = np.frombuffer(b"".join(xxhash.xxh3_64_digest(bytes([b])) for b in range(256)), np.uint64)
+WHITE = bytes(b in b" \t\n\r\x0b\x0c" for b in range(256))
 
-    def __init__(self, most: int = 500_000):
-        super().__init__()
-        self.most = most
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.most:
-            self.clear()
-        value = xxhash.xxh3_64_intdigest(word)
-        if len(word) <= 40:
-            self[word] = value
-        return value
+@lru_cache(maxsize=1)
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base and of its inverse."""
+    factors = np.full((2, n), np.array([[BASE], [INVERSE]], np.uint64))
+    factors[:, 0] = 1
+    return tuple(np.cumprod(factors, axis=1, dtype=np.uint64))
 
 
-@lru_cache(maxsize=1)
-def word_hashes() -> WordHashes:
-    """One cache for all tasks of a worker."""
-    return WordHashes()
+def word_hashes(text: str) -> np.ndarray:
+    """A hash of each word, from differences of sums that run over the whole text; A-Z count as a-z."""
+    raw = text.encode("utf-8", "replace").lower() + b" "
+    up, down = powers(1 << max(20, len(raw).bit_length()))
+    sums = np.cumsum(BYTE_VALUES[np.frombuffer(raw, np.uint8)] * up[:len(raw)])
+    white = np.frombuffer(b"\x01" + raw.translate(WHITE), np.int8)
+    edges = np.diff(white)
+    starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
+    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
+    return (sums[ends - 1] - before) * down[starts]
 
 
 FACTORS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9), np.uint64(0xD6E8FEB86659FD93)]
@@ -62,16 +69,17 @@ FACTORS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint
 
 def shingles(text: str | None, n: int) -> np.ndarray:
     """Sorted hashes of the distinct n-grams of words, A-Z lower-cased; of the whole text if it has fewer words."""
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    if not words:
+    hashes = word_hashes(text or "")
+    if not len(hashes):
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(word_hashes().__getitem__, words), np.uint64, len(words))
-    n = min(n, len(words))
-    mixed = np.full(len(words) - n + 1, n, np.uint64)
+    n = min(n, len(hashes))
+    mixed = np.full(len(hashes) - n + 1, n, np.uint64)
     for i in range(n):
-        mixed = (mixed ^ hashes[i:len(words) - n + 1 + i]) * FACTORS[i % 4]
+        mixed ^= hashes[i:len(hashes) - n + 1 + i]
+        mixed *= FACTORS[i % 4]
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    mixed.sort()
+    return mixed[np.append(True, mixed[1:] != mixed[:-1])]
 
 
 def _signed(values: np.ndarray) -> np.ndarray:
@@ -149,9 +157,17 @@ def post_sets(texts: DataFrame, n: int, limit: Threshold, boundary: int, frequen
     """Postings ``key``, ``set``, ``size`` and ``place`` of all sets: subsets of small ones, rare members of others."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)  # at most FREQUENT n-grams
 
-    def rows(incoming: Iterator[tuple]) -> Iterator[tuple]:
+    def columns(incoming: Iterator[tuple]) -> Iterator[tuple]:
         grams, counts = shared.value
         seen: set[int] = set()
+        keys, owners, waiting = [], [], 0  # arrays of keys; for each its set, size and whether keys are in order
+
+        def flush() -> tuple:
+            each = np.array([len(k) for k in keys])
+            own, size, ordered = (np.repeat(np.array(x, np.int64), each) for x in zip(*owners))
+            place = (np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)) * ordered
+            return _signed(np.concatenate(keys)), own, size.astype(np.int32), place.astype(np.int32)
+
         for (text,) in incoming:
             members = shingles(text, n)
             size = len(members)
@@ -160,27 +176,48 @@ def post_sets(texts: DataFrame, n: int, limit: Threshold, boundary: int, frequen
             if len(seen) < 1_000_000:
                 seen.add(own)
             if size <= boundary:
-                for k in limit.subset_sizes(size):
-                    for some in itertools.combinations(members.tolist(), k):
-                        yield xxhash.xxh3_64_intdigest(np.array(some, np.uint64).tobytes(), k) - (1 << 63), own, size, 0
+                some = [xxhash.xxh3_64_intdigest(np.array(part, np.uint64).tobytes(), k)
+                        for k in limit.subset_sizes(size) for part in itertools.combinations(members.tolist(), k)]
+                keys.append(np.array(some, np.uint64))
+                owners.append((own, size, 0))
+                waiting += len(some)
             if size >= limit.least_shared(boundary + 1):  # it may have a large partner
                 order = members
                 if len(grams):
                     at = np.minimum(np.searchsorted(grams, members), len(grams) - 1)
-                    order = members[np.lexsort((members, np.where(grams[at] == members, counts[at], 0)))]
-                for place, key in enumerate(_signed(order[:limit.posted(size)]).tolist()):
-                    yield key, own, size, place
+                    order = members[np.argsort(np.where(grams[at] == members, counts[at], 0), kind="stable")]
+                keys.append(order[:limit.posted(size)])
+                owners.append((own, size, 1))
+                waiting += len(keys[-1])
+            if waiting > 100_000:
+                yield flush()
+                keys, owners, waiting = [], [], 0
+        if keys:
+            yield flush()
 
-    return map_rows(texts, rows, "key long, set long, size int, place int")
+    return map_columns(texts, columns, "key long, set long, size int, place int")
 
 
-def read_sets(texts: DataFrame, n: int) -> DataFrame:
-    """Members of each set."""
+def read_sets(docs: DataFrame, wanted: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
+    """``set`` and ``members`` of the documents ``wanted``, whose columns are ``id`` and ``set``.
+
+    Texts are not shuffled: each task knows which of MARKS remainders of hashed ids are wanted, skips
+    most other documents by that, and the join drops the rest.
+    """
+    remainder = F.pmod(F.xxhash64("id"), F.lit(MARKS)).cast("int")
+    marks = np.zeros(MARKS, bool)
+    marks[wanted.select(remainder.alias("mark")).distinct().toArrow()["mark"].to_numpy()] = True
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(marks))
+
     def rows(incoming: Iterator[tuple]) -> Iterator[tuple]:
-        for name, text in incoming:
-            yield name, shingles(text, n).tobytes()
+        marks = np.unpackbits(shared.value)
+        for key, mark, text in incoming:
+            if marks[mark]:
+                yield key, shingles(text, n).tobytes()
 
-    return map_rows(texts, rows, "set long, members binary")
+    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = named.schema["id"].dataType.simpleString()
+    return map_rows(named.select("id", remainder.alias("mark"), "text"), rows, f"id {kind}, members binary").join(wanted, "id").select("set", "members")
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -216,22 +253,22 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     scanned = (total + float((often.astype(float) ** 2).sum())) / max(1, total)
     boundary = limit.boundary(scanned)
 
-    firsts = documents.where("set is not null").groupBy("set").agg(F.min("id").alias("id"))
+    firsts = cut_lineage(documents.where("set is not null").groupBy("set").agg(F.min("id").alias("id")))
     posted = post_sets(docs.select(F.col(text_col)), n, limit, boundary, (grams[by_gram], often[by_gram]))
     met = cut_lineage(shared_lists(posted))
 
-    def links(pairs: DataFrame) -> DataFrame:
-        """Those of the pairs that are similar enough, by their whole sets."""
+
+    def similar_of(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-        texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(firsts.join(wanted, "set"), "id")
-        return cut_lineage(similar(pairs, read_sets(texts.select("set", "text"), n), percent))
+        sets = cut_lineage(read_sets(docs, cut_lineage(firsts.join(wanted, "set")), n, id_col, text_col))
+        return cut_lineage(similar(pairs, sets, percent))
 
     possible = limit.possible(F.col("size"), F.col("place"), F.col("head.size"), F.col("head.place"))
     tried = cut_lineage(met.where((F.col("set") != F.col("head.set")) & possible)
                         .select(F.least("set", "head.set").alias("a"), F.greatest("set", "head.set").alias("b")).distinct())
-    found = links(tried)
+    found = similar_of(tried)
     rest = cut_lineage(unconnected_pairs(met, connected_components(found), limit).join(tried, ["a", "b"], "left_anti"))
-    found = found.unionByName(links(rest))
+    found = found.unionByName(similar_of(rest))
 
     groups = connected_components(
         found.join(firsts.toDF("a", "id_a"), "a").join(firsts.toDF("b", "id_b"), "b").select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
