@@ -30,7 +30,7 @@ from unirecord.operators.components import connected_components
 from unirecord.session import cut_lineage
 
 #: N-grams are counted in portions of so many; those met rarely in a portion are taken for rare.
-PORTION, LOCAL_COUNT = 4_000_000, 3
+PORTION, LOCAL_COUNT = 4_000_000, 2
 #: The most frequent n-grams that are put last; this only bounds memory, not what is found.
 FREQUENT = 500_000
 #: Bits by which tasks skip documents that no comparison needs.
@@ -199,10 +199,10 @@ def post_sets(texts: DataFrame, n: int, limit: Threshold, boundary: int, frequen
 
 
 def read_sets(docs: DataFrame, wanted: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
-    """``set`` and ``members`` of the documents ``wanted``, whose columns are ``id`` and ``set``.
+    """``set`` and ``members`` of the documents whose ``id`` is in ``wanted``, and of a few others.
 
-    Texts are not shuffled: each task knows which of MARKS remainders of hashed ids are wanted, skips
-    most other documents by that, and the join drops the rest.
+    Nothing is shuffled: each task knows which of MARKS remainders of hashed ids are wanted and skips
+    all other documents by that.
     """
     remainder = F.pmod(F.xxhash64("id"), F.lit(MARKS)).cast("int")
     marks = np.zeros(MARKS, bool)
@@ -211,13 +211,12 @@ def read_sets(docs: DataFrame, wanted: DataFrame, n: int, id_col: str, text_col:
 
     def rows(incoming: Iterator[tuple]) -> Iterator[tuple]:
         marks = np.unpackbits(shared.value)
-        for key, mark, text in incoming:
-            if marks[mark]:
-                yield key, shingles(text, n).tobytes()
+        for mark, text in incoming:
+            if marks[mark] and len(members := shingles(text, n)):
+                yield set_id(members), members.tobytes()
 
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = named.schema["id"].dataType.simpleString()
-    return map_rows(named.select("id", remainder.alias("mark"), "text"), rows, f"id {kind}, members binary").join(wanted, "id").select("set", "members")
+    return map_rows(named.select(remainder.alias("mark"), "text"), rows, "set long, members binary")
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -260,7 +259,7 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
 
     def similar_of(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-        sets = cut_lineage(read_sets(docs, cut_lineage(firsts.join(wanted, "set")), n, id_col, text_col))
+        sets = cut_lineage(read_sets(docs, firsts.join(wanted, "set"), n, id_col, text_col))
         return cut_lineage(similar(pairs, sets, percent))
 
     possible = limit.possible(F.col("size"), F.col("place"), F.col("head.size"), F.col("head.place"))
