@@ -91,7 +91,7 @@ def test_whole_years_between(spark):
         (dt.date(2000, 2, 29), dt.date(2021, 2, 28), 20),
         (dt.date(2000, 2, 29), dt.date(2021, 3, 1), 21),
         (dt.date(2000, 2, 29), dt.date(2024, 2, 29), 24),
-        (dt.date(1985, 3, 12), dt.date(1985, 3, 11), 0),
+        (dt.date(1985, 3, 12), dt.date(1985, 3, 11), -1),
         (dt.date(2000, 6, 15), dt.date(1990, 3, 1), -10),
         (dt.date(2000, 3, 1), dt.date(1990, 6, 15), -9),
     ], "a date, b date, want int")

@@ -64,4 +64,4 @@ def whole_years_between(start: Column | str, end: Column | str) -> Column:
     start_md = F.month(start) * 100 + F.dayofmonth(start)
     forward = years - F.when(end_md < start_md, 1).otherwise(0)
     backward = years + F.when(end_md > start_md, 1).otherwise(0)
-    return F.when(end >= start, forward).otherwise(backward).cast("int")
+    return F.when(end >= start, forward).otherwise(F.least(backward, F.lit(-1))).cast("int")

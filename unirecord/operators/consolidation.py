@@ -88,11 +88,12 @@ def open_addresses(addresses: DataFrame, id_map: DataFrame) -> DataFrame:
 
 
 def address_order() -> list[Column]:
-    """Latest parsed start first, own-id rows first, then the JSON text descending."""
+    """Latest parsed start first, own-id rows first, the JSON text descending, then the smallest raw id."""
     return [
         parse_date("date_debut").desc_nulls_last(),
         _own_id_first(),
         F.col("adresse_json").desc_nulls_last(),
+        F.col("ipp").asc_nulls_last(),
     ]
 
 

@@ -10,19 +10,16 @@ propagation), never with the number of ids.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unirecord.functions.codes import STATUS_RETIRED, normalize_status
 from unirecord.functions.text import is_blank
+from unirecord.operators import components
 from unirecord.session import cut_lineage
 
-MAX_ROUNDS = 64
-
-
-class NoConvergence(RuntimeError):
-    pass
-
 
 def merge_edges(lifecycle: DataFrame, id_col: str = "ipp", status_col: str = "statut",
                 principal_col: str = "ipp_principal") -> DataFrame:
@@ -36,12 +33,6 @@ def merge_edges(lifecycle: DataFrame, id_col: str = "ipp", status_col: str = "st
             .select(F.col(id_col).alias("src"), F.trim(principal).alias("dst")).distinct())
 
 
-def _rounds():
-    for i in range(MAX_ROUNDS):
-        yield i
-    raise NoConvergence(f"no convergence after {MAX_ROUNDS} rounds")
-
-
 def _cycle_nodes(nxt: DataFrame) -> DataFrame:
     """Nodes on cycles of a functional graph ``nxt(v, j)`` (one successor per node).
 
@@ -51,7 +42,7 @@ def _cycle_nodes(nxt: DataFrame) -> DataFrame:
     """
     state = cut_lineage(nxt.select("v", "j"))
     size = state.join(state.select(F.col("v").alias("j")), "j", "left_semi").select("j").distinct().count()
-    for _ in _rounds():
+    for _ in itertools.count():
         nxt_state = state.alias("a").join(state.alias("b"), F.col("a.j") == F.col("b.v"), "left").select(
             F.col("a.v").alias("v"), F.coalesce(F.col("b.j"), F.col("a.j")).alias("j"))
         state = cut_lineage(nxt_state)
@@ -69,7 +60,7 @@ def _cycle_min(cycle_next: DataFrame) -> DataFrame:
     the cycle's smallest id.
     """
     state = cut_lineage(cycle_next.select("v", "j", F.col("v").alias("m")))
-    for _ in _rounds():
+    for _ in itertools.count():
         b = state.select(F.col("v").alias("bv"), F.col("j").alias("bj"), F.col("m").alias("bm"))
         joined = state.join(b, state["j"] == b["bv"])
         new = joined.select("v", F.col("bj").alias("j"), F.least("m", "bm").alias("m"),
@@ -91,7 +82,7 @@ def _distance_to(nxt: DataFrame, absorbing: DataFrame) -> DataFrame:
     absorbing_keys = absorbing.select(F.col("v").alias("av"), F.lit(True).alias("absorbed"))
     walkers = nxt.join(absorbing_keys, nxt["v"] == absorbing_keys["av"], "left_anti")
     state = cut_lineage(walkers.select("v", "j", F.lit(1).alias("d")))
-    for _ in _rounds():
+    for _ in itertools.count():
         b = state.select(F.col("v").alias("bv"), F.col("j").alias("bj"), F.col("d").alias("bd"))
         joined = state.join(b, state["j"] == b["bv"], "left")
         new = cut_lineage(joined.select(
@@ -148,7 +139,7 @@ def _trim_acyclic(edges: DataFrame) -> DataFrame:
     """
     current = cut_lineage(edges.select("src", "dst"))
     n = current.count()
-    for _ in _rounds():
+    for _ in itertools.count():
         has_in = current.select(F.col("dst").alias("node")).distinct()
         has_out = current.select(F.col("src").alias("node")).distinct()
         kept = (current.join(has_in, current["src"] == has_in["node"], "left_semi")
@@ -170,12 +161,12 @@ def strongly_connected(edges: DataFrame) -> DataFrame:
     """
     remaining = _trim_acyclic(edges)
     found = None
-    for _ in _rounds():
+    for _ in itertools.count():
         if remaining.limit(1).count() == 0:
             break
         nodes = remaining.select(F.col("src").alias("v")).union(remaining.select(F.col("dst").alias("v"))).distinct()
         color = cut_lineage(nodes.select("v", F.col("v").alias("c")))
-        for _ in _rounds():
+        for _ in itertools.count():
             pushed = (remaining.join(color, remaining["src"] == color["v"])
                       .groupBy(F.col("dst").alias("v")).agg(F.min("c").alias("pc")))
             new = color.join(pushed, "v", "left").select(
@@ -190,7 +181,7 @@ def strongly_connected(edges: DataFrame) -> DataFrame:
                    .where(F.col("cs") == F.col("cd")).select("src", "dst", F.col("cs").alias("c")))
         colored = cut_lineage(colored)
         reached = cut_lineage(color.where(F.col("v") == F.col("c")).select("v", "c"))
-        for _ in _rounds():
+        for _ in itertools.count():
             back = (colored.join(reached.select(F.col("v").alias("dst")), "dst")
                     .select(F.col("src").alias("v"), "c").distinct())
             grown = back.join(reached, "v", "left_anti")
@@ -215,31 +206,9 @@ def strongly_connected(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Undirected clusters: ``node``, ``cluster_id`` (smallest id connected to it), ``cluster_size``.
-
-    Min-label propagation with shortcutting: each round a node takes the smallest label among
-    itself and its neighbours, then jumps to its label's label.
-    """
-    und = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).union(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))).where(F.col("a") != F.col("b")).distinct()
-    und = cut_lineage(und)
-    linked = und.select(F.col("a").alias("v")).distinct()
-    label = cut_lineage(linked.select("v", F.col("v").alias("l")))
-    for _ in _rounds():
-        nb = und.join(label, und["b"] == label["v"]).groupBy(F.col("a").alias("v")).agg(F.min("l").alias("nl"))
-        hooked = label.join(nb, "v", "left").select("v", F.least("l", F.coalesce("nl", "l")).alias("l"))
-        hooked = cut_lineage(hooked)
-        jump = hooked.select(F.col("v").alias("lv"), F.col("l").alias("ll"))
-        new = hooked.join(jump, hooked["l"] == jump["lv"], "left").select(
-            "v", F.least("l", F.coalesce("ll", "l")).alias("l"))
-        new = cut_lineage(new)
-        old = label.select(F.col("v").alias("ov"), F.col("l").alias("ol"))
-        changed = new.join(old, new["v"] == old["ov"]).where(F.col("l") != F.col("ol")).limit(1).count()
-        label = new
-        if changed == 0:
-            break
-    all_nodes = nodes.select(F.col("node").alias("v")).union(linked).distinct()
-    assigned = all_nodes.join(label, "v", "left").select(
-        F.col("v").alias("node"), F.coalesce("l", "v").alias("cluster_id"))
+    """Undirected clusters: ``node``, ``cluster_id`` (smallest id connected to it), ``cluster_size``."""
+    linked = cut_lineage(components.connected_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))))
+    every = nodes.select("node").union(linked.select("node")).distinct()
+    assigned = every.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("cluster_id"))
     sizes = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return assigned.join(sizes, "cluster_id").select("node", "cluster_id", "cluster_size")

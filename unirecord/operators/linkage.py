@@ -33,12 +33,12 @@ def subset_agreement_counts(df: DataFrame, fields: Sequence[str]) -> dict[frozen
         bit = 1 << (nf - 1 - i)
         null_in_grouped = null_in_grouped | ((F.col("gid").bitwiseAND(bit) == 0) & F.col(f).isNull())
     pairs = (grouped.where(~null_in_grouped)
-             .groupBy("gid").agg(F.sum(F.col("n") * (F.col("n") - 1) / 2).alias("pairs")))
+             .groupBy("gid").agg(F.sum(F.col("n").cast("decimal(19,0)") * (F.col("n") - 1).cast("decimal(19,0)")).alias("ordered_pairs")))
     out = {}
     for row in pairs.collect():
         gid = int(row["gid"])
         subset = frozenset(f for i, f in enumerate(fields) if not gid & (1 << (nf - 1 - i)))
-        out[subset] = int(round(row["pairs"] or 0))
+        out[subset] = int(row["ordered_pairs"] or 0) // 2
     for r in range(nf + 1):
         for t in combinations(fields, r):
             out.setdefault(frozenset(t), 0)

@@ -50,7 +50,7 @@ def count_overlapping_pairs(periods: DataFrame, key: str, start: str = "start",
     out = (per_key.join(b, per_key["k"].eqNullSafe(b["kb"]), "left").fillna(0, ["b"])
            .withColumn("x", F.col("x_all") - F.col("inverted"))
            .withColumn("overlapping_pairs",
-                       ((F.col("n") * (F.col("n") - 1) - 2 * F.col("x") + F.col("b")) / 2).cast("long")))
+                       F.shiftright((F.col("n") * (F.col("n") - 1) - 2 * F.col("x") + F.col("b")).cast("long"), 1)))
     return out.select(F.col("k").alias(key), F.col("n").cast("long").alias("periods"), "overlapping_pairs")
 
 

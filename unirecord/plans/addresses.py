@@ -19,11 +19,11 @@ def standardize_addresses(addresses: DataFrame) -> DataFrame:
     """Every address row with raw columns kept and standardised ones added, with a match key."""
     std = addresses.withColumns({
         "line_std": standardize_line(F.col("ligne_adresse")),
-        "postcode_std": standardize_postcode(F.col("code_postal")),
-        "postcode_kind": postcode_kind(F.col("code_postal")),
+        "postcode_std": standardize_postcode(F.col("code_postal"), F.col("pays")),
+        "postcode_kind": postcode_kind(F.col("code_postal"), F.col("pays")),
         "city_std": standardize_city(F.col("ville")),
         "country_std": F.coalesce(standardize_country(F.col("pays")),
-                                  F.when(postcode_kind(F.col("code_postal")).startswith("french"), F.lit("FRANCE"))),
+                                  F.when(postcode_kind(F.col("code_postal"), F.col("pays")).startswith("french"), F.lit("FRANCE"))),
     })
     return std.withColumn("address_key", F.concat_ws("|", "line_std", "postcode_std", "city_std", "country_std"))
 

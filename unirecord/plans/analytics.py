@@ -170,7 +170,7 @@ def _sql_whole_years(a: str, b: str) -> str:
     bmd = f"(month({b}) * 100 + day({b}))"
     amd = f"(month({a}) * 100 + day({a}))"
     return (f"CAST(CASE WHEN {b} >= {a} THEN {y} - CASE WHEN {bmd} < {amd} THEN 1 ELSE 0 END "
-            f"ELSE {y} + CASE WHEN {bmd} > {amd} THEN 1 ELSE 0 END END AS INTEGER)")
+            f"WHEN {b} < {a} THEN least({y} + CASE WHEN {bmd} > {amd} THEN 1 ELSE 0 END, -1) END AS INTEGER)")
 
 
 DECEASED_PATIENTS_SQL = f"""
