@@ -92,11 +92,15 @@ def conform(df: DataFrame, extract: Extract) -> DataFrame:
 
 
 def read_extract(spark: SparkSession, folder: str, extract: Extract | str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` conformed to the declared all-text schema."""
+    """Read ``<folder>/<name>.parquet`` conformed to the declared all-text schema.
+
+    Optional columns that the source did not send are null.
+    """
     if isinstance(extract, str):
         extract = EXTRACTS[extract]
     df = spark.read.parquet(f"{folder.rstrip('/')}/{extract.name}.parquet")
-    return conform(df, extract)
+    absent = {c: F.lit(None).cast("string") for c in extract.optional if c not in df.columns}
+    return conform(df.withColumns(absent) if absent else df, extract)
 
 
 def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
