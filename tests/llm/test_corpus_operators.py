@@ -97,6 +97,16 @@ def test_similarity_join_finds_the_same_groups_as_all_pairs(spark):
     assert jaccard_join.link_documents(frame(spark, []), 4, 85).count() == 0
 
 
+def test_sketches_never_overstate_how_much_sets_differ():
+    rng = np.random.default_rng(5)
+    for size_a, size_b, shared in ((1, 1, 0), (1, 900, 1), (64, 64, 60), (300, 310, 290), (500, 40, 0), (129, 127, 127)):
+        members = rng.integers(0, 1 << 63, size_a + size_b - shared, np.uint64)
+        a, b = members[:size_a], members[size_a - shared:]
+        apart = jaccard_join.least_difference(jaccard_join.parity_sketch(a), jaccard_join.parity_sketch(b))
+        assert apart <= size_a + size_b - 2 * shared
+        assert jaccard_join.least_difference(jaccard_join.parity_sketch(a), jaccard_join.parity_sketch(a)) == 0
+
+
 @needs_tokenizers
 def test_lattice_sums_over_all_segmentations_and_base_score_counts_words(spark):
     lattice = lattice_lm.Lattice({"▁a": np.log(.2), "b": np.log(.3), "▁ab": np.log(.1), "▁": np.log(.1), "a": np.log(.05)})

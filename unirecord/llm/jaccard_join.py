@@ -91,6 +91,20 @@ def set_id(members: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(members.tobytes()) - (1 << 63)
 
 
+def parity_sketch(members: np.ndarray) -> bytes:
+    """One bit for each remainder of the members: whether an odd number of them has it. About a bit a member."""
+    bits = 1 << max(6, len(members).bit_length())
+    odd = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """So many members at least are in only one of the two sets with these sketches."""
+    short, long = sorted((a, b), key=len)
+    folded = np.bitwise_xor.reduce(np.frombuffer(long, np.uint8).reshape(-1, len(short)), axis=0)
+    return int.from_bytes((folded ^ np.frombuffer(short, np.uint8)).tobytes(), "little").bit_count()
+
+
 class Threshold:
     """What a similarity of at least ``percent`` demands of two sets' sizes."""
 
@@ -126,7 +140,7 @@ class Threshold:
 
 
 def describe_sets(docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
-    """For each row its ``set`` (null if it has no words) and ``size``; and counts of frequent n-grams.
+    """For each row its ``set`` (null if it has no words), ``size`` and ``sketch``; and counts of frequent n-grams.
 
     Rows of counts have no ``id``: ``set`` is an n-gram, ``size`` how often portions of the corpus had it.
     """
@@ -136,11 +150,11 @@ def describe_sets(docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFr
         def frequent() -> Iterator[tuple]:
             grams, counts = np.unique(np.concatenate(waiting), return_counts=True)
             often = counts >= LOCAL_COUNT
-            yield from zip(itertools.repeat(None), _signed(grams[often]).tolist(), counts[often].tolist())
+            yield from zip(itertools.repeat(None), _signed(grams[often]).tolist(), counts[often].tolist(), itertools.repeat(None))
 
         for key, text in incoming:
             members = shingles(text, n)
-            yield key, set_id(members) if len(members) else None, len(members)
+            yield (key, set_id(members), len(members), parity_sketch(members)) if len(members) else (key, None, 0, None)
             waiting.append(members)
             total += len(members)
             if total >= PORTION:
@@ -150,7 +164,7 @@ def describe_sets(docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFr
             yield from frequent()
 
     kept = docs.select(F.col(id_col), F.col(text_col))
-    return map_rows(kept, rows, f"id {kept.schema[id_col].dataType.simpleString()}, set long, size long")
+    return map_rows(kept, rows, f"id {kept.schema[id_col].dataType.simpleString()}, set long, size long, sketch binary")
 
 
 def post_sets(texts: DataFrame, n: int, limit: Threshold, boundary: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
@@ -219,6 +233,22 @@ def read_sets(docs: DataFrame, wanted: DataFrame, n: int, id_col: str, text_col:
     return map_rows(named.select(remainder.alias("mark"), "text"), rows, "set long, members binary")
 
 
+def likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` without those whose sketches differ too much for sets that are similar enough.
+
+    ``sketches`` has ``set``, ``size`` and ``sketch``. Most pairs that only share a passage end here,
+    before their whole sets are read.
+    """
+    def rows(incoming: Iterator[tuple]) -> Iterator[tuple]:
+        for a, b, size_a, size_b, first, second in incoming:
+            both, apart = size_a + size_b, least_difference(first, second)
+            if 100 * (both - apart) >= percent * (both + apart):
+                yield a, b
+
+    both = pairs.join(sketches.toDF("a", "size_a", "first"), "a").join(sketches.toDF("b", "size_b", "second"), "b")
+    return map_rows(both.select("a", "b", "size_a", "size_b", "first", "second"), rows, "a long, b long")
+
+
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose sets are similar enough."""
     def rows(incoming: Iterator[tuple]) -> Iterator[tuple]:
@@ -252,12 +282,14 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     scanned = (total + float((often.astype(float) ** 2).sum())) / max(1, total)
     boundary = limit.boundary(scanned)
 
-    firsts = cut_lineage(documents.where("set is not null").groupBy("set").agg(F.min("id").alias("id")))
+    firsts = cut_lineage(documents.where("set is not null").groupBy("set")
+                        .agg(F.min(F.struct("id", "size", "sketch")).alias("first")).select("set", "first.*"))
+    sketches, firsts = firsts.select("set", "size", "sketch"), firsts.select("set", "id")
     posted = post_sets(docs.select(F.col(text_col)), n, limit, boundary, (grams[by_gram], often[by_gram]))
     met = cut_lineage(shared_lists(posted))
 
-
     def similar_of(pairs: DataFrame) -> DataFrame:
+        pairs = cut_lineage(likely(pairs, sketches, percent))
         wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
         sets = cut_lineage(read_sets(docs, firsts.join(wanted, "set"), n, id_col, text_col))
         return cut_lineage(similar(pairs, sets, percent))
