@@ -97,6 +97,18 @@ def test_similarity_join_finds_the_same_groups_as_all_pairs(spark):
     assert jaccard_join.link_documents(frame(spark, []), 4, 85).count() == 0
 
 
+def test_words_spelled_together_equal_those_spelled_alone():
+    rng = random.Random(8)
+    pieces = {p: -rng.uniform(1, 9) for p in ["▁", "a", "b", "ab", "ba", "aba", "▁a", "▁ab", "é", "éa", "漢", "bbbb"]}
+    words = [b"x" * 300, b"\xff", "😀".encode()] + ["".join(rng.choices("abéx漢", k=rng.randint(1, 9))).encode() for _ in range(400)]
+    speller, plain, expected = lattice_lm.Speller(pieces), lattice_lm.Lattice(pieces), {}
+    for word, p in speller.spell(words):
+        assert p == pytest.approx(plain.word(word))
+    for word in words:
+        plain.expect(word, 1.0, expected)
+    assert speller.expect(words).tolist() == pytest.approx([expected.get(p, 0.0) for p in pieces], abs=1e-5)
+
+
 def test_sketches_never_overstate_how_much_sets_differ():
     rng = np.random.default_rng(5)
     for size_a, size_b, shared in ((1, 1, 0), (1, 900, 1), (64, 64, 60), (300, 310, 290), (500, 40, 0), (129, 127, 127)):

@@ -9,12 +9,14 @@ the training words by expectation maximisation.
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ PIECES_FILE = "piece_bpe_32k.model"
 FREQUENT_WORDS = 200_000
 LOCAL_WORDS = 300_000
 ROUNDS = 3
+#: Distinct words that are spelled together; of equal length, in blocks of so many characters at most.
+WORDS_TOGETHER, BLOCK_CHARS = 50_000, 100_000
+#: Longer words, and those of lengths that few words have, are spelled one by one.
+LONG_WORD, FEW_WORDS = 64, 8
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SPACE = "▁"
 END = b""  # no word is empty
 
@@ -88,6 +95,115 @@ class Lattice:
                     into[text[start:end]] = into.get(text[start:end], 0.0) + part
 
 
+class Speller:
+    """The sums of a :class:`Lattice` for many words at once, with arrays over words of equal length."""
+
+    def __init__(self, pieces: dict[str, float]):
+        self.lattice = Lattice(pieces)
+        self.names = list(pieces)
+
+    @cached_property
+    def tables(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length: the pieces' sorted hashes, their numbers, and which high bits of hashes occur."""
+        of_length: dict[int, list[int]] = {}
+        for number, piece in enumerate(self.names):
+            of_length.setdefault(len(piece), []).append(number)
+        tables = []
+        for length in range(1, self.lattice.longest + 1):
+            numbers = np.array(of_length.get(length, []), np.int64)
+            hashes = np.zeros(len(numbers), np.uint64)
+            for char in self._chars([self.names[i] for i in numbers], length):
+                hashes = hashes * FACTOR + char
+            order = np.argsort(hashes)
+            occurs = np.zeros(1 << 16, bool)
+            occurs[(hashes * FACTOR) >> np.uint64(48)] = True
+            tables.append((hashes[order], numbers[order], occurs))
+        return tables
+
+    @cached_property
+    def scores(self) -> np.ndarray:
+        return np.array(list(self.lattice.pieces.values()))
+
+    @staticmethod
+    def _chars(texts: list[str], length: int) -> np.ndarray:
+        """Code points, one row for each place and one column for each text."""
+        points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        return np.ascontiguousarray(points.reshape(len(texts), length).T).astype(np.uint64)
+
+    def _arcs(self, texts: list[str], length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Log probability and number (or -1) of the piece for each end, piece length and text."""
+        chars = self._chars(texts, length)
+        longest = min(length, self.lattice.longest)
+        weights = np.full((length, longest, len(texts)), -np.inf)
+        numbers = np.full(weights.shape, -1, np.int32)
+        bytes_each = 1 + sum((chars >= limit).astype(np.int8) for limit in (0x80, 0x800, 0x10000))
+        weights[:, 0] = self.lattice.byte * bytes_each
+        hashes = np.zeros_like(chars)
+        for size, (sorted_hashes, pieces, occurs) in enumerate(self.tables[:longest], 1):
+            hashes = hashes[:length - size + 1] * FACTOR + chars[size - 1:]
+            start, text = np.nonzero(occurs[(hashes * FACTOR) >> np.uint64(48)])
+            if len(start):
+                wanted = hashes[start, text]
+                at = np.minimum(np.searchsorted(sorted_hashes, wanted), len(sorted_hashes) - 1)
+                same = sorted_hashes[at] == wanted
+                place = start[same] + size - 1, size - 1, text[same]
+                numbers[place] = pieces[at[same]]
+                weights[place] = self.scores[pieces[at[same]]]
+        return weights, numbers
+
+    @staticmethod
+    def _forward(weights: np.ndarray) -> np.ndarray:
+        length, longest, texts = weights.shape
+        alpha = np.zeros((length + 1, texts))
+        for end in range(1, length + 1):
+            k = min(longest, end)
+            found = alpha[end - k:end][::-1] + weights[end - 1, :k]
+            most = found.max(axis=0)
+            alpha[end] = most + np.log(np.exp(found - most).sum(axis=0))
+        return alpha
+
+    def _blocks(self, words: list[bytes]) -> Iterator[tuple[int, list[bytes], list[str]]]:
+        """Words and their texts by length; length 0 marks those to spell one by one."""
+        of_length: dict[int, list[tuple[bytes, str]]] = {}
+        for word in words:
+            text = SPACE + word.decode("utf-8", "replace")
+            of_length.setdefault(len(text) if len(text) <= LONG_WORD else 0, []).append((word, text))
+        for length, some in of_length.items():
+            step = max(1, BLOCK_CHARS // max(1, length))
+            for i in range(0, len(some), step):
+                part = some[i:i + step]
+                yield (length if len(part) >= FEW_WORDS else 0), *map(list, zip(*part))
+
+    def spell(self, words: list[bytes]) -> Iterator[tuple[bytes, float]]:
+        """Each word with the log of the summed probability of its segmentations."""
+        for length, some, texts in self._blocks(words):
+            if length:
+                yield from zip(some, self._forward(self._arcs(texts, length)[0])[-1].tolist())
+            else:
+                yield from ((word, self.lattice.word(word)) for word in some)
+
+    def expect(self, words: list[bytes]) -> np.ndarray:
+        """How often each piece is expected in the words, one occurrence of each."""
+        total, alone = np.zeros(len(self.names)), {}
+        for length, some, texts in self._blocks(words):
+            if not length:
+                for word in some:
+                    self.lattice.expect(word, 1.0, alone)
+                continue
+            weights, numbers = self._arcs(texts, length)
+            alpha = self._forward(weights)
+            share = np.zeros_like(alpha)  # expected number of cuts at each place
+            share[-1] = 1.0
+            for end in range(length, 0, -1):
+                k = min(weights.shape[1], end)
+                part = share[end] * np.exp(alpha[end - k:end][::-1] + weights[end - 1, :k] - alpha[end])
+                share[end - k:end] += part[::-1]
+                weights[end - 1, :k] = part
+            pieces = numbers >= 0
+            total += np.bincount(numbers[pieces], weights[pieces], len(self.names))
+        return total + np.array([alone.get(name, 0.0) for name in self.names]) if alone else total
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """How often each word occurs in the whole texts of a one-column frame: ``word``, ``n``.
 
@@ -116,10 +232,11 @@ def fit_pieces(words: DataFrame, pieces: dict[str, float], rounds: int = ROUNDS)
         shared = words.sparkSession.sparkContext.broadcast(pieces)  # as large as the vocabulary file
 
         def rows(incoming: Iterator[tuple], shared=shared) -> Iterator[tuple]:
-            lattice, into = Lattice(shared.value), {}
-            for (word,) in incoming:
-                lattice.expect(word, 1.0, into)
-            yield from ((piece, n) for piece, n in into.items() if piece in shared.value)
+            speller = Speller(shared.value)
+            total = np.zeros(len(speller.names))
+            while some := [word for (word,) in itertools.islice(incoming, WORDS_TOGETHER)]:
+                total += speller.expect(some)
+            yield from ((piece, n) for piece, n in zip(speller.names, total.tolist()) if n)
 
         found = dict(map_rows(spelled, rows, "piece string, n double").groupBy("piece").agg(F.sum("n")).collect())
         total = sum(found.values()) + 1
@@ -156,26 +273,37 @@ def score_texts(docs: DataFrame, training: DataFrame, pieces_path: str, id_col:
 
     def rows(incoming: Iterator[tuple]) -> Iterator[tuple]:
         known, pieces = shared.value
-        lattice, spelled, scores = Lattice(pieces), {}, {}
+        speller, spelled, scores = Speller(pieces), {}, {}
+
+        def score_together(some: list[tuple], unspelled: set[bytes]) -> Iterator[tuple]:
+            spelled.update(speller.spell(list(unspelled)))
+            spelled[END] = -math.inf if total else 0.0
+            for key, found in some:
+                n_known, base, score = 0, 0.0, 0.0
+                for word, times in found.items():
+                    if (two := scores.get(word)) is None:
+                        if (n := known.get(word)) is None:
+                            yield key, word, times, spelled[word], 0, 0, 0.0, 0.0
+                            continue
+                        two = scores[word] = both(n, spelled[word])
+                    n_known += times
+                    base += times * two[0]
+                    score += times * two[1]
+                yield key, None, 0, 0.0, found.total(), n_known, base, score
+            if len(spelled) > LOCAL_WORDS:
+                spelled.clear()
+
+        waiting, entries, unspelled = [], 0, set()
         for key, text in incoming:
             found = Counter((text or "").encode("utf-8", "replace").lower().split())
-            n_tokens = found.total() + 1
+            unspelled.update(word for word in found if word not in spelled and word not in scores)
             found[END] += 1
-            n_known, base, score = 0, 0.0, 0.0
-            for word, times in found.items():
-                if (two := scores.get(word)) is None:
-                    if (n := known.get(word)) is None:
-                        if (s := spelled.get(word)) is None:
-                            if len(spelled) > LOCAL_WORDS:
-                                spelled.clear()
-                            s = spelled[word] = lattice.word(word) if word else -math.inf
-                        yield key, word, times, s, 0, 0, 0.0, 0.0
-                        continue
-                    two = scores[word] = both(n, lattice.word(word) if word else -math.inf)
-                n_known += times
-                base += times * two[0]
-                score += times * two[1]
-            yield key, None, 0, 0.0, n_tokens, n_known, base, score
+            waiting.append((key, found))
+            entries += len(found)
+            if len(unspelled) >= WORDS_TOGETHER or entries >= 10 * WORDS_TOGETHER:
+                yield from score_together(waiting, unspelled)
+                waiting, entries, unspelled = [], 0, set()
+        yield from score_together(waiting, unspelled)
 
     kept = docs.select(F.col(id_col), F.col(text_col))
     parts = cut_lineage(map_rows(kept, rows, f"`{id_col}` {kept.schema[id_col].dataType.simpleString()}, word binary, times long, "
