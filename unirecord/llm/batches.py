@@ -8,12 +8,15 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+INPUT_TEXT_BYTES = 16 << 20
 OUTPUT_BATCH_BYTES = 4 << 20
 OUTPUT_BATCH_ROWS = 20_000
 
@@ -39,6 +42,28 @@ def map_columns(df: DataFrame, columns: Callable[[Iterator[tuple]], Iterable[tup
     return df.mapInArrow(run, schema)
 
 
+def map_texts(df: DataFrame, columns: Callable[[pa.RecordBatch], Iterable[tuple]], schema: str) -> DataFrame:
+    """Run ``columns`` on Arrow batches whose last column is text, cut to a few megabytes of it.
+
+    It yields whole columns as arrays of equal length. A single longer text stays whole.
+    """
+    arrow = to_arrow_schema(_parse_datatype_string(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch.columns[-1]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            start = 0
+            while start < len(ends):
+                before = ends[start - 1] if start else 0
+                stop = max(start + 1, int(np.searchsorted(ends, before + INPUT_TEXT_BYTES, "right")))
+                for some in columns(batch.slice(start, stop - start)):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, field.type) for c, field in zip(some, arrow)], schema=arrow)
+                start = stop
+
+    ship_package(df.sparkSession.sparkContext)
+    return df.mapInArrow(run, schema)
+
+
 def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """``rows`` gets all rows of a partition one by one and yields the output rows.
 

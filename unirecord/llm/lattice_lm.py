@@ -12,21 +12,22 @@ from __future__ import annotations
 import itertools
 import math
 import os
-from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unirecord.llm.batches import map_rows
+from unirecord.llm.batches import map_rows, map_texts
 from unirecord.session import cut_lineage
 
 PIECES_FILE = "piece_bpe_32k.model"
 #: The most frequent words are sent to every task; all others are looked up in a join.
 FREQUENT_WORDS = 200_000
-LOCAL_WORDS = 300_000
 ROUNDS = 3
 #: Distinct words that are spelled together; of equal length, in blocks of so many characters at most.
 WORDS_TOGETHER, BLOCK_CHARS = 50_000, 100_000
@@ -182,6 +183,11 @@ class Speller:
             else:
                 yield from ((word, self.lattice.word(word)) for word in some)
 
+    def spell_all(self, words: list[bytes]) -> np.ndarray:
+        """The same as an array in the order of the words, which are distinct."""
+        found = dict(self.spell(words))
+        return np.array([found[word] for word in words], float)
+
     def expect(self, words: list[bytes]) -> np.ndarray:
         """How often each piece is expected in the words, one occurrence of each."""
         total, alone = np.zeros(len(self.names)), {}
@@ -204,22 +210,34 @@ class Speller:
         return total + np.array([alone.get(name, 0.0) for name in self.names]) if alone else total
 
 
+@lru_cache(maxsize=1)
+def speller(shared: Broadcast) -> Speller:
+    """The speller of broadcast pieces, made once in each worker."""
+    return Speller(shared.value)
+
+
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of some texts, one after another, and for each the number of its text.
+
+    Words are split at ASCII white space, with A-Z lower-cased.
+    """
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, owners = pc.list_flatten(split), pc.list_parent_indices(split)
+    real = pc.greater(pc.binary_length(words), 0)  # white space at an end of a text leaves an empty word there
+    return words.filter(real).cast(pa.binary()), owners.filter(real).to_numpy()
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """How often each word occurs in the whole texts of a one-column frame: ``word``, ``n``.
 
-    Words are split at ASCII white space, with A-Z lower-cased. Each text has one end, the empty word.
+    Each text has one end, the empty word.
     """
-    def rows(incoming: Iterator[tuple]) -> Iterator[tuple]:
-        found: Counter = Counter()
-        for (text,) in incoming:
-            found.update((text or "").encode("utf-8", "replace").lower().split())
-            found[END] += 1
-            if len(found) > LOCAL_WORDS:
-                yield from found.items()
-                found.clear()
-        yield from found.items()
+    def columns(batch: pa.RecordBatch) -> Iterator[tuple]:
+        words, counts = words_of(batch.columns[0])[0].value_counts().flatten()
+        yield words, counts
+        yield [END], [len(batch)]
 
-    return map_rows(texts, rows, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return map_texts(texts, columns, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def fit_pieces(words: DataFrame, pieces: dict[str, float], rounds: int = ROUNDS) -> dict[str, float]:
@@ -255,67 +273,59 @@ def score_texts(docs: DataFrame, training: DataFrame, pieces_path: str, id_col:
     """
     spark = docs.sparkSession
     words = cut_lineage(count_words(training.select(text_col)))
-    total, distinct, once = words.agg(F.sum("n"), F.count(F.lit(1)), F.count(F.when(F.col("n") == 1, 1))).first()
-    total, distinct = total or 0, distinct or 0
+    total, distinct, once, ends = words.agg(
+        F.sum("n"), F.count(F.lit(1)), F.count(F.when(F.col("n") == 1, 1)), F.sum(F.when(F.length("word") == 0, F.col("n")))).first()
+    total, distinct, ends = total or 0, distinct or 0, ends or 0
     new = (once + 1) / (total + 2)  # share of words not seen before (Good and Turing)
     pieces = fit_pieces(words, vocabulary(pieces_path))
-    top = words.orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()
-    known = dict(zip(top["word"].to_pylist(), top["n"].to_pylist()))
-    shared = spark.sparkContext.broadcast((known, pieces))
     floor = total + 0.5 * (distinct + 1)
 
-    def both(n: int, spelled: float) -> tuple[float, float]:
-        """Log10 probabilities of a word that occurs ``n`` times in training, plain and by the lattice."""
-        whole = (1 - new) * n / total if n else 0.0
-        rest = spelled + math.log(new)
-        score = rest if not whole else math.log(whole) + math.log1p(math.exp(min(700.0, rest - math.log(whole))))
-        return math.log10((n + 0.5) / floor), score / math.log(10)
-
-    def rows(incoming: Iterator[tuple]) -> Iterator[tuple]:
-        known, pieces = shared.value
-        speller, spelled, scores = Speller(pieces), {}, {}
-
-        def score_together(some: list[tuple], unspelled: set[bytes]) -> Iterator[tuple]:
-            spelled.update(speller.spell(list(unspelled)))
-            spelled[END] = -math.inf if total else 0.0
-            for key, found in some:
-                n_known, base, score = 0, 0.0, 0.0
-                for word, times in found.items():
-                    if (two := scores.get(word)) is None:
-                        if (n := known.get(word)) is None:
-                            yield key, word, times, spelled[word], 0, 0, 0.0, 0.0
-                            continue
-                        two = scores[word] = both(n, spelled[word])
-                    n_known += times
-                    base += times * two[0]
-                    score += times * two[1]
-                yield key, None, 0, 0.0, found.total(), n_known, base, score
-            if len(spelled) > LOCAL_WORDS:
-                spelled.clear()
-
-        waiting, entries, unspelled = [], 0, set()
-        for key, text in incoming:
-            found = Counter((text or "").encode("utf-8", "replace").lower().split())
-            unspelled.update(word for word in found if word not in spelled and word not in scores)
-            found[END] += 1
-            waiting.append((key, found))
-            entries += len(found)
-            if len(unspelled) >= WORDS_TOGETHER or entries >= 10 * WORDS_TOGETHER:
-                yield from score_together(waiting, unspelled)
-                waiting, entries, unspelled = [], 0, set()
-        yield from score_together(waiting, unspelled)
+    def both(n: np.ndarray, spelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log10 probabilities of words that occur ``n`` times in training, plain and by the lattice."""
+        whole = np.where(n > 0, np.log((1 - new) * np.maximum(n, 1) / max(1, total)), -np.inf)
+        return np.log10((n + 0.5) / floor), np.logaddexp(whole, spelled + math.log(new)) / math.log(10)
+
+    # An end is no word that could be spelled, unless there is nothing else to go by.
+    end_base, end_score = (float(x[0]) for x in both(np.array([ends]), np.array([-np.inf if total else 0.0])))
+    top = words.where(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(frequent_words).toArrow().combine_chunks()
+    frequent = pa.array(top["word"].to_pylist(), pa.binary())
+    shared = spark.sparkContext.broadcast(
+        (frequent, *both(top["n"].to_numpy(), Speller(pieces).spell_all(frequent.to_pylist()))))
+    shared_pieces = spark.sparkContext.broadcast(pieces)
+
+    def columns(batch: pa.RecordBatch) -> Iterator[tuple]:
+        """A row of sums for each text, and a row for each of its words that isn't frequent."""
+        keys, texts = batch.columns
+        frequent, base, score = shared.value
+        found, owners = words_of(texts)
+        at = pc.fill_null(pc.index_in(found, value_set=frequent), -1).to_numpy()
+        known = at >= 0
+        each = lambda chosen, weights=None: np.bincount(owners[chosen], weights, len(batch))
+        none = pa.nulls(len(batch))
+        yield (keys, none, none, each(slice(None)) + 1, each(known) + (ends > 0),
+               each(known, base[at[known]]) + end_base, each(known, score[at[known]]) + end_score)
+        rare = found.filter(pa.array(~known)).dictionary_encode()
+        if len(rare):
+            size = len(rare.dictionary)
+            pairs, times = np.unique(owners[~known] * size + rare.indices.to_numpy(), return_counts=True)
+            none = pa.nulls(len(pairs))
+            yield keys.take(pa.array(pairs // size)), rare.dictionary.take(pa.array(pairs % size)), times, none, none, none, none
+
+    def looked_up(batch: pa.RecordBatch) -> Iterator[tuple]:
+        keys, times, n, found = batch.columns
+        words = found.dictionary_encode()
+        spelled = speller(shared_pieces).spell_all(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        times, n = times.to_numpy(), pc.fill_null(n, 0).to_numpy()
+        base, score = both(n, spelled)
+        yield keys, np.zeros(len(n), np.int64), times * (n > 0), times * base, times * score
 
     kept = docs.select(F.col(id_col), F.col(text_col))
-    parts = cut_lineage(map_rows(kept, rows, f"`{id_col}` {kept.schema[id_col].dataType.simpleString()}, word binary, times long, "
-                                             "spelled double, n_tokens long, n_known long, base double, score double"))
-    rare = parts.where("word is not null").select(id_col, "word", "times", "spelled").join(words, "word", "left")
-    n, rest = F.coalesce("n", F.lit(0)), F.col("spelled") + math.log(new)
-    whole = F.log((1 - new) * F.col("n") / max(1, total))
-    lattice = F.when(F.col("n") > 0, F.greatest(whole, rest) + F.log1p(F.exp(-F.abs(whole - rest)))).otherwise(rest)
-    looked_up = rare.select(
-        id_col, F.lit(0).cast("long").alias("n_tokens"), F.when(n > 0, F.col("times")).otherwise(0).alias("n_known"),
-        (F.col("times") * F.log10((n + 0.5) / floor)).alias("base"), (F.col("times") * lattice / math.log(10)).alias("score"))
-    summed = parts.where("word is null").select(id_col, "n_tokens", "n_known", "base", "score").unionByName(looked_up)
+    key = f"`{id_col}` {kept.schema[id_col].dataType.simpleString()}"
+    sums = "n_tokens long, n_known long, base double, score double"
+    parts = cut_lineage(map_texts(kept, columns, f"{key}, word binary, times long, {sums}"))
+    rare = parts.where("word is not null").select(id_col, "word", "times").join(words, "word", "left")
+    summed = parts.where("word is null").select(id_col, "n_tokens", "n_known", "base", "score").unionByName(
+        map_texts(rare.select(id_col, "times", "n", "word"), looked_up, f"{key}, {sums}"))
     return summed.groupBy(id_col).agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         F.sum("base").alias("base_score"), F.sum("score").alias("score"))
