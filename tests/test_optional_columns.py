@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import data_root
-from unirecord.plans import master
+from unirecord.plans import master, quality
 from unirecord.sources.extracts import EXTRACTS, MissingColumnError, read_extract
 
 
@@ -22,3 +22,11 @@ def test_a_missing_required_column_is_named(spark, scratch_dir):
     spark.createDataFrame([("1",)], "ipp string").write.parquet(f"{scratch_dir}/ipp_lifecycle.parquet")
     with pytest.raises(MissingColumnError, match="statut"):
         read_extract(spark, scratch_dir, "ipp_lifecycle")
+
+
+def test_quality_report_has_a_row_for_each_column_of_empty_extracts(spark, scratch_dir):
+    for name, extract in EXTRACTS.items():
+        spark.createDataFrame([], extract.schema()).write.parquet(f"{scratch_dir}/{name}.parquet")
+    rows = quality.data_quality_report(spark, scratch_dir).collect()
+    assert len(rows) == sum(len(extract.columns) for extract in EXTRACTS.values())
+    assert all(r.total_rows == r.null_count == r.distinct_values == 0 for r in rows)

@@ -7,7 +7,7 @@ import io
 import os
 
 from conftest import data_root
-from unirecord.plans import analytics, master
+from unirecord.plans import analytics, master, quality
 
 
 def _plan(df) -> str:
@@ -52,3 +52,13 @@ def test_survivors_shuffle_records_once_when_the_map_is_not_broadcast(spark):
     assert len(exchanges) == 3, exchanges
     assert sum("hashpartitioning(ipp#" in line for line in exchanges) == 1
     assert sum("hashpartitioning(ipp_canonique#" in line for line in exchanges) == 1
+
+
+def test_jobs_that_only_ask_which_patients_exist_read_only_ids(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    for df in (quality.orphan_optouts(spark, folder), quality.orphan_addresses(spark, folder),
+               analytics.research_eligible_patients(spark, folder)):
+        scans = _plan(df).split("Scan parquet")
+        records = [s for s in scans if "patient_records.parquet" in s]
+        assert records and all("ReadSchema: struct<ipp:string>" in s for s in records)
+    assert not any("address_history.parquet" in s for s in scans)

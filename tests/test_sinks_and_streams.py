@@ -113,6 +113,15 @@ def test_incremental_master_equals_rebuild_and_is_idempotent(spark, scratch_dir)
     assert inc.log.latest_snapshot() == 2019                             # compacted along the way
 
 
+def test_incremental_master_keeps_its_bucket_count_when_reopened(spark, scratch_dir):
+    world = _world(spark)
+    full = C.patient_master(*[world[n] for n in ("patient_records", "ipp_lifecycle", "address_history", "research_optouts")])
+    for year, buckets in zip(range(2016, 2020), (8, 5, 3, 8)):
+        inc = IncrementalMaster(spark, os.path.join(scratch_dir, "reopened"), buckets=buckets)
+        assert inc.buckets == 8 and inc.apply(year, {n: df.where(F.year("loaded_at") == year) for n, df in world.items()})
+    assert _master_rows(inc.current()) == _master_rows(full)
+
+
 def test_stream_jobs_equal_batch_with_files_arriving_over_time(spark, scratch_dir):
     world = _world(spark)
     landing = os.path.join(scratch_dir, "landing")

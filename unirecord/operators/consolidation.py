@@ -162,6 +162,12 @@ def survivors_of(records: DataFrame, id_map: DataFrame) -> DataFrame:
     return survivorship(resolve_ids(best_record_per_id(records), id_map))
 
 
+def surviving_ids(records: DataFrame, id_map: DataFrame) -> DataFrame:
+    """The canonical ids that have a survivor, null aside, from the records' ids alone."""
+    ids = resolve_ids(records.select("ipp").distinct(), id_map).select(CANONICAL_ID)
+    return ids.where(F.col(CANONICAL_ID).isNotNull()).distinct()
+
+
 def patient_master(records: DataFrame, lifecycle: DataFrame, addresses: DataFrame,
                    optouts: DataFrame) -> DataFrame:
     """One row per canonical patient with current address, latest decision and FHIR document."""

@@ -70,9 +70,10 @@ FROM master
 
 def research_eligible_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Patients whose current decision explicitly allows research use (flag exactly false)."""
-    m = patient_master_frame(spark, folder)
-    return (m.where(F.col(K).isNotNull() & (F.col("opposition_recherche") == F.lit(False)))
-            .select(K, "date_recueil_opposition"))
+    id_map = _id_map(spark, folder)
+    decisions = C.current_opt_out(_read(spark, folder, "research_optouts"), id_map)
+    return (decisions.where(F.col("opposition_recherche") == F.lit(False)).select(K, "date_recueil_opposition")
+            .join(C.surviving_ids(_read(spark, folder, "patient_records"), id_map), K, "left_semi"))
 
 
 RESEARCH_ELIGIBLE_PATIENTS_SQL = f"""

@@ -19,11 +19,6 @@ def _read(spark, folder, name):
     return read_extract(spark, folder, name)
 
 
-def _survivors(spark, folder):
-    records = _read(spark, folder, "patient_records")
-    return C.survivors_of(records, canonical_id_map(_read(spark, folder, "ipp_lifecycle")))
-
-
 # ---------------------------------------------------------------- merge chains
 
 def multi_hop_id_resolution(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,10 +175,11 @@ def source_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
         seen = ids if seen is None else seen.union(ids)
     per_id = (seen.where(F.col("ipp").isNotNull()).distinct().groupBy("ipp")
               .agg(F.array_sort(F.collect_list("table_name")).alias("seen_in")))
-    id_map = canonical_id_map(_read(spark, folder, "ipp_lifecycle")).select("ipp_source", K).distinct()
+    resolved = canonical_id_map(_read(spark, folder, "ipp_lifecycle"))
+    id_map = resolved.select("ipp_source", K).distinct()
     mapped = per_id.join(id_map, per_id["ipp"] == id_map["ipp_source"], "left").select(
         "ipp", F.coalesce(K, "ipp").alias(K), "seen_in")
-    in_master = _survivors(spark, folder).where(F.col(K).isNotNull()).select(
+    in_master = C.surviving_ids(_read(spark, folder, "patient_records"), resolved).select(
         F.col(K).alias("mk"), F.lit(True).alias("in_master"))
     out = mapped.join(in_master, mapped[K] == in_master["mk"], "left")
     return out.select("ipp", K, F.coalesce("in_master", F.lit(False)).alias("in_master"), "seen_in")

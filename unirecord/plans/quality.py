@@ -95,12 +95,21 @@ _RULED = {c for cols in DATE_COLUMNS.values() for c in cols} | set(CODE_COLUMNS)
 
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per table and column: rows, nulls, blanks, invalid values and distinct values."""
+    """Per table and column: rows, nulls, blanks, invalid values and distinct values.
+
+    Every declared column has its row, with zeros where the extract is empty.
+    """
     parts = [_column_profile(_read(spark, folder, name), name) for name in EXTRACTS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    declared = spark.createDataFrame(
+        [(name, c, c in _RULED) for name, extract in EXTRACTS.items() for c in extract.columns],
+        "table_name string, column_name string, has_rule boolean")
+    counts = {c: F.coalesce(c, F.lit(0)) for c in ("total_rows", "null_count", "blank_count", "invalid_count", "distinct_values")}
+    counts["invalid_count"] = F.when(F.col("has_rule"), counts["invalid_count"])
+    return declared.join(out, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", *[value.alias(c) for c, value in counts.items()])
 
 
 def _dq_sql() -> str:
@@ -314,8 +323,7 @@ def orphan_optouts(spark: SparkSession, folder: str) -> DataFrame:
     rows = resolve_ids(_read(spark, folder, "research_optouts"), id_map)
     per_id = rows.groupBy(K).agg(F.count(F.lit(1)).alias("decisions"),
                                  F.count_if(opt_out_flag("opposition")).alias("objections"))
-    survivors = C.survivors_of(_read(spark, folder, "patient_records"), id_map)
-    return per_id.join(survivors.where(F.col(K).isNotNull()).select(K), K, "left_anti")
+    return per_id.join(C.surviving_ids(_read(spark, folder, "patient_records"), id_map), K, "left_anti")
 
 
 ORPHAN_OPTOUTS_SQL = f"""
@@ -333,8 +341,7 @@ def orphan_addresses(spark: SparkSession, folder: str) -> DataFrame:
     rows = resolve_ids(_read(spark, folder, "address_history"), id_map)
     per_id = rows.groupBy(K).agg(F.count(F.lit(1)).alias("addresses"),
                                  F.count_if(is_blank("date_fin")).alias("open_addresses"))
-    survivors = C.survivors_of(_read(spark, folder, "patient_records"), id_map)
-    return per_id.join(survivors.where(F.col(K).isNotNull()).select(K), K, "left_anti")
+    return per_id.join(C.surviving_ids(_read(spark, folder, "patient_records"), id_map), K, "left_anti")
 
 
 ORPHAN_ADDRESSES_SQL = f"""
