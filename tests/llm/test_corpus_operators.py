@@ -192,6 +192,22 @@ def test_shards_hold_every_text_in_a_permuted_order(spark, scratch_dir):
     assert list(training_order.read_slots(scratch_dir, 7, 6, 64, 10)) == data[7:13]
 
 
+@needs_tokenizers
+def test_training_shards_hold_the_vocabularys_ids(spark, scratch_dir):
+    ranks = byte_bpe.read_ranks(f"{TOKENIZERS}/{byte_bpe.RANKS_FILE}")
+    library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = some_texts(40)
+    frame(spark, texts).write.parquet(f"{scratch_dir}/documents.parquet")
+    places = training_order.training_shards(spark, scratch_dir).orderBy("sequence").collect()
+    data = list(training_order.read_slots(places[0].path.rpartition("/")[0], 0, len(places)))
+    ids = np.frombuffer(b"".join(data[r.slot] for r in places), "<u2")
+    end = max(ranks.values()) + 1
+    ends = np.flatnonzero(ids == end)
+    got = [part[part != end].tolist() for part in np.split(ids, ends + 1)]
+    assert set(got.pop()) <= {end + 1}
+    assert sorted(got) == sorted(library.encode_ordinary(t or "") for t in texts)
+
+
 def test_large_groups_join_like_small_ones(spark):
     rows = spark.range(3000).selectExpr("id", "if(id < 2000, 0, id) AS k")
     groups = rows.groupBy("k").count()

@@ -280,6 +280,19 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
     return map_rows(kept, rows, f"`{id_col}` {id_type}, n_tokens long, ids binary, token_ends binary, decoded binary")
 
 
+def token_ids(docs: DataFrame, ranks_path: str, dtype: str = "<u4", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Only the token ids of every whole text: ``id_col`` and ``ids``, packed as integers of type ``dtype``.
+
+    They are those of :func:`encode_documents`, which treats null texts and repeated rows alike.
+    """
+    def rows(incoming: Iterator[tuple]) -> Iterator[tuple]:
+        for key, packed in encoder_of(ranks_path).encode((key, text or "") for key, text in incoming):
+            yield key, np.frombuffer(packed, "<u4").astype(dtype).tobytes()
+
+    kept = docs.select(F.col(id_col), F.col(text_col))
+    return map_rows(kept, rows, f"`{id_col}` {kept.schema[id_col].dataType.simpleString()}, ids binary")
+
+
 def token_digests(spark, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document.
 

@@ -9,6 +9,7 @@ the same number of bytes: training reads shards from front to back and resumes a
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unirecord.llm.batches import map_rows
+from unirecord.llm.byte_bpe import RANKS_FILE, read_ranks, token_ids
 from unirecord.llm.files import new_file, open_file
 from unirecord.session import cut_lineage, new_run_id, output_root
 
@@ -146,8 +148,17 @@ def read_slots(folder: str, first: int, count: int, sequence_bytes: int = 8192,
                 slot += 1
 
 
-def training_shards(spark, folder: str, key: int = 20_240_501) -> DataFrame:
-    """All documents as byte-level token shards in training order, with the place of each sequence."""
+def training_shards(spark, folder: str, key: int = 20_240_501, tokenizers: str | None = None) -> DataFrame:
+    """Token ids of all documents as shards in training order, with the place of each sequence.
+
+    Ids are little-endian unsigned integers, of two bytes if the vocabulary allows it, else of four.
+    The first number that is no id of the vocabulary ends each document, the next one is padding.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    ids = docs.select("doc_id", F.encode("text", "UTF-8").alias("ids"))
-    return cut_lineage(write_shards(ids, f"{output_root(spark)}/training_shards_{new_run_id()}", key))
+    ranks_path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    unused = max(read_ranks(ranks_path).values()) + 1
+    dtype = "<u2" if unused + 1 < 1 << 16 else "<u4"
+    end, padding = (np.array(i, dtype).tobytes() for i in (unused, unused + 1))
+    root = f"{output_root(spark)}/training_shards_{new_run_id()}"
+    token_ids(docs, ranks_path, dtype).write.parquet(f"{root}/ids")  # read twice, encoded once
+    return cut_lineage(write_shards(spark.read.parquet(f"{root}/ids"), f"{root}/shards", key, end=end, padding=padding))
