@@ -10,7 +10,7 @@ from unirecord.llm.byte_bpe import RANKS_FILE, encode_documents
 from unirecord.llm.decontamination import contamination
 from unirecord.llm.exact_dedup import deduplicate, new_index
 from unirecord.llm.jaccard_join import link_documents
-from unirecord.llm.language_id import UNDETERMINED, identify, train
+from unirecord.llm.language_id import UNDETERMINED, identify, train, with_letters
 from unirecord.session import new_run_id, output_root
 
 
@@ -19,8 +19,14 @@ def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no language: empty ones and those without a letter."""
-    found = identify(docs, train(docs))
+    """Drop texts that have no language: empty ones and those without a letter.
+
+    Where no document has a ``lang`` to learn from, texts with letters stay all the same.
+    """
+    model = train(docs)
+    if not model.labels:
+        return _keep(docs, with_letters(docs))
+    found = identify(docs, model)
     return _keep(docs, found.where(found["lang_pred"] != UNDETERMINED))
 
 

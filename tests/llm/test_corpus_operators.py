@@ -214,6 +214,13 @@ def test_large_groups_join_like_small_ones(spark):
     assert join_groups(rows, groups, "k", "count").count() == 3000
 
 
+def test_unlabelled_documents_stay_if_they_have_letters(spark):
+    import corpus_pipeline
+
+    docs = frame(spark, ["some words", None, "", "12 !", "é"]).withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.identify_languages(spark, docs, "").collect()} == {0, 4}
+
+
 @needs_tokenizers
 def test_pipeline_keeps_one_copy_and_ends_with_tokens(spark):
     import corpus_pipeline

@@ -196,6 +196,15 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     return map_rows(kept, rows, f"`{id_col}` {id_type}, lang_pred string, score double")
 
 
+def with_letters(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col`` of every text that has a letter, whatever its language."""
+    def rows(incoming: Iterator[tuple]) -> Iterator[tuple]:
+        return ((key,) for key, text in incoming if len(grams(text)))
+
+    kept = docs.select(F.col(id_col), F.col(text_col))
+    return map_rows(kept, rows, f"`{id_col}` {kept.schema[id_col].dataType.simpleString()}")
+
+
 def held_out(id_col: str = "doc_id", parts: int = 3):
     """Whether a document is kept aside for tests: one in ``parts``, by a checksum of its id."""
     return F.crc32(F.col(id_col).cast("string")) % parts == 1
