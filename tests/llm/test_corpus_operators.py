@@ -19,7 +19,7 @@ TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PARTS = ["the ", "a", "'s", "'ll", " ", "\n", "é", "1", "!", "漢", "\x1c", "\xa0", "word ", "<|endoftext|>", "İ", "Σ"]
-ODD = [None, "", " ", "\n\n", "!?", "word", "word", "Word", "a b c", "x" * 3000, "é" * 900 + " b" * 900]
+ODD = [None, "", " ", "\n\n", "!?", "word", "word", "Word", "ALİ.", "a b c", "x" * 3000, "é" * 900 + " b" * 900]
 
 
 def some_texts(n=150):

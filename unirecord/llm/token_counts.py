@@ -56,7 +56,7 @@ class Tokens(dict):
             first = core[:1].lower()
             if core != text and core[-1:].isalpha() and len(core[-1:].lower()) == 1:  # they share no token
                 n = self[core.encode()] + self[text[len(core):].encode()]
-            elif core[:1] != first and len(first) == 1 and core.isalpha():  # neither does case matter
+            elif core == text and core[:1] != first and len(first) == 1 and core.isalpha():  # neither does case matter
                 n = self[(first + core[1:]).encode()]
             else:
                 n = len(self.tokenizer.encode(text, add_special_tokens=False).ids)
