@@ -144,6 +144,8 @@ def test_passages_of_test_items_are_found_word_by_word(spark):
     assert got == {0: (0, 0, []), 1: (0, 0, []), 2: (30, 28, ["1"]), 3: (13, 13, ["1"]), 4: (2, 0, []), 5: (2, 2, ["2"]), 6: (14, 0, [])}
     near = decontamination.find_passages(frame(spark, ["a b c d QQ e f g h"]), spark.createDataFrame([(1, "a b c d e f g h")], "item_id long, text string"), window=8, slop=2)[0]
     assert [r.kind for r in near.collect()] == ["near"]
+    later = decontamination.find_passages(frame(spark, ["b c d e f g X h i j k l m n", "a a b c d e h i j k l m n"]), spark.createDataFrame([(1, "a b c d e f g h i j k l m n")], "item_id long, text string"), slop=1)[0]
+    assert [(r.item_start, r.kind) for r in later.collect()] == [(1, "near")]
 
 
 def test_every_reply_is_an_example_and_texts_cannot_end_turns(spark):

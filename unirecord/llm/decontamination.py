@@ -45,16 +45,16 @@ def term_counts(docs: DataFrame, terms: set[bytes]) -> dict[bytes, int]:
     return dict(map_rows(docs, rows, "term binary, n long").groupBy("term").agg(F.sum("n")).collect())
 
 
-def anchors(items: list[list[bytes]], counts: dict[bytes, int], window: int) -> list[tuple[int, int, bytes, int, bytes, int]]:
-    """For all windows: item, place of the window, and its two rarest words with their places in the item."""
+def anchors(items: list[list[bytes]], counts: dict[bytes, int], window: int) -> list[tuple[int, list[int], bytes, int, bytes, int]]:
+    """For all windows: item, places of those with the same two rarest words, and these words with their places in the item."""
     found = {}
     for i, words in enumerate(items):
         for start in range(max(1, len(words) - window + 1)):
             places = range(start, min(start + window, len(words)))
             first, second = (sorted(places, key=lambda p: (counts.get(words[p], 0), words[p], p)) * 2)[:2]
             if counts.get(words[first]):
-                found.setdefault((i, first, second), start)
-    return [(i, start, items[i][a], a, items[i][b], b) for (i, a, b), start in found.items()]
+                found.setdefault((i, first, second), []).append(start)
+    return [(i, starts, items[i][a], a, items[i][b], b) for (i, a, b), starts in found.items()]
 
 
 def positional_index(docs: DataFrame, terms: set[bytes], id_col: str, text_col: str) -> DataFrame:
@@ -132,7 +132,7 @@ def find_passages(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", tex
         if lengths is None:
             lengths = index.where("term is null").select(id_col, F.col("positions")[0].cast("long").alias("n_words"))
         wanted = F.broadcast(spark.createDataFrame(
-            [(bytearray(p[2]), bytearray(p[4]), p[0], p[1], p[3], p[5]) for p in pairs],
+            [(bytearray(p[2]), bytearray(p[4]), p[0], p[1][0], p[3], p[5]) for p in pairs],
             "term binary, other binary, item int, place int, first int, second int"))
         postings = index.where("term is not null")
         rarest = postings.join(wanted, "term").select(
@@ -142,19 +142,21 @@ def find_passages(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", tex
         places = rarest.join(postings, ["term", id_col]).where(
             F.exists("positions", lambda p: F.abs(p - F.col("second") - F.col("shift")) <= slop))
         by_doc = places.groupBy(id_col).agg(F.collect_set(F.struct("item", "shift", "place")).alias("places"))
-        found = _compare_all(texts.join(by_doc, id_col), part, id_col, _id_type(docs, id_col), item_col,
+        starts = {(p[0], p[1][0]): p[1] for p in pairs} if slop else {}  # exact phrases need no windows
+        found = _compare_all(texts.join(by_doc, id_col), part, starts, id_col, _id_type(docs, id_col), item_col,
                              _id_type(tests, item_col), window, slop)
         matches = found if matches is None else matches.unionByName(found)
     return matches, lengths
 
 
-def _compare_all(candidates: DataFrame, part: list[tuple[object, list[bytes]]], id_col: str, id_type: str,
-                 item_col: str, item_type: str, window: int, slop: int) -> DataFrame:
+def _compare_all(candidates: DataFrame, part: list[tuple[object, list[bytes]]], starts: dict[tuple[int, int], list[int]],
+                 id_col: str, id_type: str, item_col: str, item_type: str, window: int, slop: int) -> DataFrame:
     def rows(incoming: Iterator[tuple]) -> Iterator[tuple]:
         for key, text, places in incoming:
             words, by_item = words_of(text), {}
             for p in places:
-                by_item.setdefault(p["item"], []).append((p["shift"], p["place"]))
+                by_item.setdefault(p["item"], []).extend(
+                    (p["shift"], start) for start in starts.get((p["item"], p["place"]), [p["place"]]))
             for item, at in by_item.items():
                 for match in sorted(compare(words, part[item][1], at, window, slop)):
                     yield key, part[item][0], *match
