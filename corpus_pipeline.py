@@ -31,8 +31,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return _keep(docs, deduplicate(docs, new_index(spark)).where("kept"))
+    """Keep one document of each text, and one row of those repeated with the same id and text."""
+    return _keep(docs, deduplicate(docs, new_index(spark)).where("kept")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

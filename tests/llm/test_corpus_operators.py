@@ -216,6 +216,14 @@ def test_large_groups_join_like_small_ones(spark):
     assert join_groups(rows, groups, "k", "count").count() == 3000
 
 
+def test_one_row_stays_of_documents_loaded_twice(spark):
+    import corpus_pipeline
+
+    docs = frame(spark, ["a", "b", "a", None])
+    left = corpus_pipeline.drop_exact_copies(spark, docs.union(docs), "")
+    assert sorted(r.doc_id for r in left.collect()) == [1, 2, 3] and left.columns == docs.columns
+
+
 def test_unlabelled_documents_stay_if_they_have_letters(spark):
     import corpus_pipeline
 

@@ -43,7 +43,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
     Returns ``id_col``, ``keep_id``, ``group_size``, ``kept`` and ``digest`` (SHA-256 of the UTF-8
     text). Of equal texts in one load the row with the largest id stays, unless the index already
     has the text: then none does, and ``keep_id`` is the earlier document. ``group_size`` counts the
-    rows of this load. A null text counts as empty; other columns are dropped. An empty load leaves
+    rows of this load. Rows repeated with the same id and text are one document: all are ``kept``, or
+    none, and callers that want one row drop the others. A null text counts as empty; other columns are dropped. An empty load leaves
     the index as it is.
     """
     digests = cut_lineage(docs.select(
