@@ -1,10 +1,12 @@
-"""Where iterative jobs checkpoint: the session's shared folder, never a local one on a cluster."""
+"""Where jobs checkpoint and write: the session's shared folders, never local ones on a cluster."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from unirecord.session import MissingCheckpointDir, checkpoint_dir
+from unirecord.session import MissingCheckpointDir, MissingOutputDir, checkpoint_dir, output_root
 
 
 class _Conf:
@@ -32,9 +34,9 @@ class _Context:
 
 
 class _Session:
-    def __init__(self, master, configured=None):
+    def __init__(self, master, configured=None, warehouse=None):
         self.sparkContext = _Context(master, configured)
-        self.conf = _Conf({})
+        self.conf = _Conf({"spark.sql.warehouse.dir": warehouse or f"file:{os.getcwd()}/spark-warehouse"})
 
 
 def test_cluster_session_without_shared_folder_is_refused():
@@ -52,3 +54,11 @@ def test_local_session_gets_a_private_folder():
 
 def test_running_session_keeps_its_folder(spark):
     assert checkpoint_dir(spark) == spark.sparkContext.getCheckpointDir()
+
+
+def test_cluster_session_without_shared_warehouse_is_refused():
+    for master in ("yarn", "spark://host:7077"):
+        with pytest.raises(MissingOutputDir):
+            output_root(_Session(master))
+    assert output_root(_Session("yarn", warehouse="hdfs:///warehouse/")) == "hdfs:///warehouse"
+    assert output_root(_Session("local[2]")).endswith("/spark-warehouse")

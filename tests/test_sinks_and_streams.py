@@ -15,7 +15,7 @@ from unirecord.operators import consolidation as C
 from unirecord.operators.identity import canonical_id_map
 from unirecord.plans.exports import MASTER_SCHEMA
 from unirecord.sources.extracts import PATIENT_RECORDS, read_csv_extract
-from unirecord.sources.sinks import CSV_READ_BACK_OPTIONS, VersionedFolder, publish, write_csv
+from unirecord.sources.sinks import CSV_READ_BACK_OPTIONS, VersionedFolder, publish, write_csv, write_ndjson_lines
 from unirecord.streaming import jobs as J
 from unirecord.streaming.history import DocumentHistory
 from unirecord.streaming.incremental import IncrementalMaster
@@ -60,6 +60,31 @@ def test_rerun_writes_the_same_table_and_duplicate_keys_are_refused(spark, scrat
         publish(master.unionByName(master), folder, unique_key="ipp_canonique")
 
 
+def test_plain_readers_see_one_run(spark, scratch_dir):
+    rows = [spark.createDataFrame([(i, [f"run {i}"])], "id int, notes array<string>") for i in (1, 2)]
+    folder = VersionedFolder(spark, os.path.join(scratch_dir, "it's here"), table="plain_readers")
+    for i, df in enumerate(rows, 1):
+        publish(df, folder)
+        assert [tuple(r) for r in spark.table("plain_readers").collect()] == [(i, [f"run {i}"])]
+        assert [tuple(r) for r in spark.sql("SELECT id FROM plain_readers").collect()] == [(i,)]
+    with pytest.raises(ValueError, match="other columns"):
+        publish(rows[0].drop("notes"), folder)
+    spark.sql("CREATE TABLE someone_elses (id int) USING parquet")
+    with pytest.raises(ValueError, match="another table"):
+        publish(rows[0], VersionedFolder(spark, os.path.join(scratch_dir, "other"), table="someone_elses"))
+
+
+def test_export_folders_show_one_run(spark, scratch_dir):
+    lines, table = (VersionedFolder(spark, os.path.join(scratch_dir, name)) for name in ("lines", "csv"))
+    for i in (1, 2):
+        df = spark.createDataFrame([(f"run {i}",)], "doc string")
+        last = write_ndjson_lines(df, "doc", lines), write_csv(df, table)
+        assert [r.value for r in spark.read.text(lines.base).collect()] == [f"run {i}"]
+        assert [r.doc for r in spark.read.csv(table.base, header=True).collect()] == [f"run {i}"]
+        assert [[f for f in os.listdir(f.base) if f[0] not in "._"] for f in (lines, table)] == [[f"run={r}"] for r in last]
+    assert len(os.listdir(f"{table.base}/_runs")) == 1 and table.read().count() == 1  # the first run is kept aside
+
+
 def test_csv_ingest_requires_columns(spark, scratch_dir):
     path = os.path.join(scratch_dir, "bad.csv")
     with open(path, "w", encoding="utf-8") as fh:

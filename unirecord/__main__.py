@@ -15,11 +15,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from unirecord.plans import addresses, analytics, documents, exports, identity, linkage, master, quality, releases, sketches
+from unirecord.plans import addresses, analytics, documents, exports, identity, linkage, master, persons, quality, releases, sketches
 from unirecord.sources.sinks import VersionedFolder
 from unirecord.streaming import jobs as streams
 
-MODULES = (master, exports, analytics, identity, quality, sketches, linkage, documents, addresses, releases, streams)
+MODULES = (master, exports, analytics, identity, quality, sketches, linkage, persons, documents, addresses, releases, streams)
 
 
 def available_jobs() -> dict:
@@ -58,7 +58,7 @@ def main(argv=None) -> int:
     if args.save:
         folder = VersionedFolder(spark, args.save)
         run = folder.commit(folder.write(result))
-        print(f"wrote {args.save}/run={run}")
+        print(f"wrote {folder.path(run)}")
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -50,7 +50,7 @@ def date_layout(c: Column | str, layouts=DATE_LAYOUTS) -> Column:
 
 
 def whole_years_between(start: Column | str, end: Column | str) -> Column:
-    """Whole years completed from ``start`` to ``end`` (negative when ``end`` precedes ``start``).
+    """Whole years completed from ``start`` to ``end`` (negative when ``end`` precedes ``start``, null without either).
 
     A 29 February birthday is reached on 1 March in non-leap years: the anniversary is
     ``start + n years`` computed as calendar arithmetic, so it never lands on a missing day.
@@ -64,4 +64,4 @@ def whole_years_between(start: Column | str, end: Column | str) -> Column:
     start_md = F.month(start) * 100 + F.dayofmonth(start)
     forward = years - F.when(end_md < start_md, 1).otherwise(0)
     backward = years + F.when(end_md > start_md, 1).otherwise(0)
-    return F.when(end >= start, forward).otherwise(F.least(backward, F.lit(-1))).cast("int")
+    return F.when(end >= start, forward).when(end < start, F.least(backward, F.lit(-1))).cast("int")

@@ -2,75 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from unirecord.session import cut_lineage
 
-#: Once so few edges are left, one task finishes the work in memory.
-LAST_EDGES = 1_000_000
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Components of a small graph, by union-find in one task: ``node``, ``label``."""
-    kind = edges.schema["a"].dataType.simpleString()
-    result = edges.sparkSession.createDataFrame([], f"node {kind}, label {kind}").schema
-    arrow = to_arrow_schema(result)
-
-    def run(batches: Iterator) -> Iterator:
-        parent: dict = {}
-
-        def root(v):
-            while parent[v] != v:
-                parent[v] = v = parent[parent[v]]
-            return v
-
-        for batch in batches:
-            for a, b in zip(*(c.to_pylist() for c in batch.columns)):
-                parent.setdefault(a, a)
-                parent.setdefault(b, b)
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        nodes = list(parent)
-        for i in range(0, len(nodes), 100_000):
-            part = nodes[i:i + 100_000]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part, arrow[0].type), pa.array([root(v) for v in part], arrow[1].type)], schema=arrow)
-
-    return edges.select("a", "b").coalesce(1).mapInArrow(run, result)
-
 
-def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node connected to it, for every node on an edge.
 
     ``edges`` has the columns ``a`` and ``b``; direction, loops and repeated edges don't matter, and
-    edges with a null end are ignored. Each round, every node joins the neighbour (or itself) that
-    comes first in a new random order. What is left is a smaller graph with the same components: its
-    nodes shrink by a constant factor a round, for long chains as for large stars.
+    edges with a null end are ignored. Each round, every node chooses the neighbour that comes first in
+    a new random order, and joins the one which that neighbour chose. What is left is a smaller graph
+    with the same components: its nodes shrink by a constant factor a round, for long chains as for
+    large stars. Rounds end when no edge is left.
     """
     both = edges.where("a is not null and b is not null").select("a", "b")
     loops = both.where("a = b").select(F.col("a").alias("node")).distinct()
     left = cut_lineage(both.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     steps = []
-    while left.count() > last_edges:
+    while not left.isEmpty():
         order = F.xxhash64(F.col("b"), F.lit(len(steps)))
         ways = left.union(left.select("b", "a"))
-        nearest = ways.union(ways.select("a", F.col("a").alias("b"))).groupBy("a").agg(
-            F.min(F.struct(order.alias("order"), F.col("b"))).alias("first"))
-        step = cut_lineage(nearest.select(F.col("a").alias("node"), F.col("first.b").alias("label")))
+        nearest = ways.groupBy("a").agg(F.min(F.struct(order.alias("order"), F.col("b"))).alias("first")).select(
+            F.col("a").alias("node"), F.col("first.b").alias("near"))
+        # Two nodes that chose each other take the smaller one, so every component loses a node at least.
+        step = cut_lineage(nearest.join(nearest.toDF("near", "next"), "near").select(
+            "node", F.when(F.col("next") == F.col("node"), F.least("node", "near")).otherwise(F.col("next")).alias("label")))
         steps.append(step)
         moved = left.join(step.toDF("a", "to_a"), "a").join(step.toDF("b", "to_b"), "b").where("to_a != to_b")
         left = cut_lineage(moved.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct())
-    labels = _finish(left)
-    for step in reversed(steps):
+    labels = left.select(F.col("a").alias("node"), F.col("b").alias("label"))  # empty by now
+    for number, step in reversed(list(enumerate(steps))):
         later = labels.toDF("label", "final")
         labels = step.join(later, "label", "left").select("node", F.coalesce("final", "label").alias("label"))
+        if number % 3 == 0:  # keeps plans short
+            labels = cut_lineage(labels)
     if steps:
-        labels = cut_lineage(labels)
         smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
         labels = labels.join(smallest, "label").select("node", F.col("component").alias("label"))
     alone = loops.join(labels, "node", "left_anti").select("node", F.col("node").alias("label"))

@@ -28,13 +28,13 @@ def multi_hop_id_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return G.resolve_chains(G.merge_edges(lifecycle), ids)
 
 
-_EDGES_SQL = f"""
+MERGE_EDGES_SQL = f"""
 e AS (SELECT DISTINCT ipp AS src, trim(ipp_principal, ' ') AS dst FROM ipp_lifecycle
       WHERE {S.status('statut')} = 'DEPRECIE' AND NOT {S.blank('ipp_principal')} AND ipp IS NOT NULL)
 """
 
 MULTI_HOP_ID_RESOLUTION_SQL = f"""
-WITH RECURSIVE {_EDGES_SQL},
+WITH RECURSIVE {MERGE_EDGES_SQL},
 nx AS (SELECT src, min(dst) AS dst, count(DISTINCT dst) AS targets FROM e GROUP BY src),
 ids AS (SELECT DISTINCT ipp FROM ipp_lifecycle),
 walk AS (
@@ -58,7 +58,7 @@ def id_cycles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ID_CYCLES_SQL = f"""
-WITH RECURSIVE {_EDGES_SQL},
+WITH RECURSIVE {MERGE_EDGES_SQL},
 reach(a, b) AS (SELECT src, dst FROM e UNION SELECT r.a, e.dst FROM reach r JOIN e ON r.b = e.src),
 on_cycle AS (SELECT DISTINCT a AS v FROM reach WHERE a = b),
 scc AS (
@@ -136,7 +136,7 @@ def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 IDENTITY_CLUSTERS_SQL = f"""
-WITH RECURSIVE {_EDGES_SQL},
+WITH RECURSIVE {MERGE_EDGES_SQL},
 u AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),
 nodes AS (SELECT ipp AS v FROM patient_records WHERE ipp IS NOT NULL UNION SELECT ipp FROM ipp_lifecycle
           UNION SELECT dst FROM e),
@@ -238,10 +238,10 @@ def patient_master_multi_hop(spark: SparkSession, folder: str, out: str | None =
     they go under the session's warehouse.
     """
     from unirecord.plans.exports import typed_master
-    from unirecord.sources.sinks import VersionedFolder, publish, table_folder
+    from unirecord.sources.sinks import publish, target_folder
 
     def target(name):
-        return VersionedFolder(spark, f"{out.rstrip('/')}/{name}") if out else table_folder(spark, name)
+        return target_folder(spark, name, out and f"{out.rstrip('/')}/{name}")
 
     master, resolution = multi_hop_master_frame(spark, folder)
     issues = resolution.where(F.col("in_cycle") | F.col("conflict"))

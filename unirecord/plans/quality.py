@@ -22,7 +22,7 @@ from unirecord.operators.profiling import duplicate_measures, repair_columns, re
 from unirecord.operators.standardize import standardize_patients
 from unirecord.plans import sqlparts as S
 from unirecord.sources.extracts import EXTRACTS, LANDED_AT, read_extract
-from unirecord.sources.sinks import VersionedFolder, publish, table_folder
+from unirecord.sources.sinks import publish, target_folder
 
 K = "ipp_canonique"
 
@@ -422,7 +422,7 @@ def validate_extract(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _target(spark, name, out):
-    return VersionedFolder(spark, f"{out.rstrip('/')}/{name}") if out else table_folder(spark, name)
+    return target_folder(spark, name, out and f"{out.rstrip('/')}/{name}")
 
 
 def extract_validation_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

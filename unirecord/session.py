@@ -9,6 +9,7 @@ folder is not visible to other executors.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 import tempfile
 import uuid
 
@@ -19,6 +20,10 @@ class MissingCheckpointDir(RuntimeError):
     pass
 
 
+class MissingOutputDir(RuntimeError):
+    pass
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set up if needed (local mode only)."""
     sc = spark.sparkContext
@@ -46,8 +51,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder of tables the jobs publish: the session's warehouse folder."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """Root folder of tables the jobs publish: the session's warehouse folder.
+
+    Spark's default for it, a folder where the program was started, serves in local mode only: the
+    executors of a cluster would each write to a folder of their own.
+    """
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    unset = root.removeprefix("file:").replace("//", "") == f"{os.getcwd()}/spark-warehouse"
+    if unset and not spark.sparkContext.master.startswith("local"):
+        raise MissingOutputDir("set spark.sql.warehouse.dir to a folder shared by all executors before running jobs that write")
+    return root
 
 
 def new_run_id() -> str:

@@ -1,11 +1,15 @@
 """Output sinks that replace a previous result without deleting anything.
 
-Each write goes to a fresh, immutable run folder ``<base>/run=<run id>``; run ids sort by time.
-Once the run is written (and checked, where the sink checks), a one-line marker is written to
-``<base>/_committed/run=<run id>``. Readers take the newest committed run, so a reader sees
-either the previous result or the new one, never a mix or a half-written run, and a rerun
-simply becomes the newest run. Older runs are kept for
-audit and rollback; pruning them is a retention decision left to the platform.
+Each write goes to a fresh, immutable run folder ``<base>/_runs/run=<run id>``, which plain reads of
+``<base>`` don't see; run ids sort by time. Once a run is written and has passed its checks, a marker
+``<base>/_committed/run=<run id>`` makes it current, and readers are switched to it:
+
+* Tables are read by their name in the catalog. Its location moves to the new run in one step, so a
+  query sees the previous run or the new one, never both, and a running query keeps its files.
+* Exports are read as folders, by programs that know no catalog. The one run that such a folder shows,
+  ``<base>/run=<run id>``, is moved aside before the new one takes its place.
+
+Older runs are kept for audit and rollback; pruning them is a retention decision left to the platform.
 """
 
 from __future__ import annotations
@@ -35,11 +39,26 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_BACK_OPTIONS = {k: v for k, v in CSV_WRITE_OPTIONS.items()} | {"mode": "FAILFAST", "multiLine": "true"}
 
 
+#: Marks tables of the catalog that this library publishes.
+PUBLISHED = "Published by unirecord; its location is the current run"
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of a path, and its path class."""
+    make = spark._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark._jsc.hadoopConfiguration()), make
+
+
 class VersionedFolder:
-    """A folder of immutable runs of one result; the newest committed run is current."""
+    """A folder of immutable runs of one result; the newest committed run is current.
 
-    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet", options: dict | None = None):
+    ``table``: the name under which the catalog shows the current run, if any.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet", options: dict | None = None,
+                 table: str | None = None):
         self.spark = spark
+        self.table = table
         self.base = base.rstrip("/")
         self.fmt = fmt
         self.options = dict(options or {})
@@ -47,10 +66,40 @@ class VersionedFolder:
     def write(self, df: DataFrame, run_id: str | None = None) -> str:
         """Write ``df`` as a new run and return the run id."""
         run_id = run_id or new_run_id()
-        path = f"{self.base}/{RUN_COLUMN}={run_id}"
+        path = f"{self.base}/_runs/{RUN_COLUMN}={run_id}"
         df.write.format(self.fmt).options(**self.options).mode("errorifexists").save(path)
         return run_id
 
+    def path(self, run_id: str) -> str:
+        """Where a run lies now: in sight, as the current run of an export, or among the others."""
+        shown = f"{self.base}/{RUN_COLUMN}={run_id}"
+        files, make = _file_system(self.spark, shown)
+        return shown if files.exists(make(shown)) else f"{self.base}/_runs/{RUN_COLUMN}={run_id}"
+
+    def show(self, run_id: str) -> None:
+        """Make a run the only one that a plain read or listing of the folder finds."""
+        files, make = _file_system(self.spark, self.base)
+        moves = [(old.getPath().toString(), f"{self.base}/_runs/{old.getPath().getName()}")
+                 for old in files.globStatus(make(f"{self.base}/{RUN_COLUMN}=*")) or []]
+        moves.append((f"{self.base}/_runs/{RUN_COLUMN}={run_id}", f"{self.base}/{RUN_COLUMN}={run_id}"))
+        for source, target in moves:
+            if not files.rename(make(source), make(target)):
+                raise OSError(f"could not move {source} to {target}")
+
+    def point_table(self, run_id: str) -> None:
+        """Let the catalog's table read a run from now on."""
+        path = self.path(run_id)
+        schema = self.spark.read.format(self.fmt).options(**self.options).load(path).schema
+        if not self.spark.catalog.tableExists(self.table):
+            self.spark.catalog.createTable(self.table, path, self.fmt, schema, PUBLISHED, **self.options)
+            return
+        if self.spark.catalog.getTable(self.table).description != PUBLISHED:
+            raise ValueError(f"the catalog has another table named {self.table}")
+        if self.spark.table(self.table).schema != schema:
+            raise ValueError(f"{self.table} has other columns than run {run_id}; drop the table to publish the new ones")
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION '{location}'")
+
     def commit(self, run_id: str) -> str:
         """Mark a written run as current for readers."""
         marker = self.spark.range(1).select(F.lit(run_id).alias("value"))
@@ -76,16 +125,18 @@ class VersionedFolder:
         run_id = run_id or self.latest_run()
         if run_id is None:
             raise FileNotFoundError(f"no committed run under {self.base}")
-        path = f"{self.base}/{RUN_COLUMN}={run_id}"
+        path = self.path(run_id)
         reader = self.spark.read.format(self.fmt).options(**self.options)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.load(path)
 
 
-def table_folder(spark: SparkSession, name: str, fmt: str = "parquet", options=None) -> VersionedFolder:
-    """The versioned folder of a published table under the session's warehouse folder."""
-    return VersionedFolder(spark, f"{output_root(spark)}/unirecord/{name}", fmt, options)
+def target_folder(spark: SparkSession, name: str, out: str | None = None) -> VersionedFolder:
+    """Where a job publishes its result: ``out``, or the table ``name`` of the catalog, under the warehouse folder."""
+    if out:
+        return VersionedFolder(spark, out)
+    return VersionedFolder(spark, f"{output_root(spark)}/unirecord/{name}", table=name)
 
 
 def publish(df: DataFrame, folder: VersionedFolder, json_columns=(), unique_key: str | None = None) -> DataFrame:
@@ -103,6 +154,8 @@ def publish(df: DataFrame, folder: VersionedFolder, json_columns=(), unique_key:
     if repeated:
         raise ValueError(f"{folder.base} run {run_id}: key {unique_key} is not unique")
     folder.commit(run_id)
+    if folder.table:
+        folder.point_table(run_id)
     return written
 
 
@@ -123,13 +176,18 @@ def _run_problems(written: DataFrame, json_columns, unique_key) -> tuple[int, in
     return int(row["bad"] or 0), int(row["rep"] or 0)
 
 
+def _export(df: DataFrame, folder: VersionedFolder, fmt: str, options: dict) -> str:
+    folder.fmt, folder.options = fmt, dict(options)
+    run_id = folder.commit(folder.write(df))
+    folder.show(run_id)
+    return run_id
+
+
 def write_csv(df: DataFrame, folder: VersionedFolder) -> str:
-    """Write ``df`` as UTF-8 CSV with a header into a new run of ``folder``."""
-    folder.fmt, folder.options = "csv", dict(CSV_WRITE_OPTIONS)
-    return folder.commit(folder.write(df))
+    """Write ``df`` as UTF-8 CSV with a header, as the one run that ``folder`` shows."""
+    return _export(df, folder, "csv", CSV_WRITE_OPTIONS)
 
 
 def write_ndjson_lines(df: DataFrame, column: str, folder: VersionedFolder) -> str:
-    """Write one text line per row (the JSON document in ``column``) into a new run."""
-    folder.fmt, folder.options = "text", {"lineSep": "\n", "encoding": "UTF-8"}
-    return folder.commit(folder.write(df.select(F.col(column).alias("value"))))
+    """Write one text line per row (the JSON document in ``column``) as the one run that ``folder`` shows."""
+    return _export(df.select(F.col(column).alias("value")), folder, "text", {"lineSep": "\n", "encoding": "UTF-8"})
