@@ -7,7 +7,7 @@ document. All picks use explicit total orders, so reruns and repartitioning give
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unirecord.functions.codes import STATUS_ACTIVE, opt_out_flag, opt_out_token
@@ -151,6 +151,25 @@ def current_opt_out(optouts: DataFrame, id_map: DataFrame) -> DataFrame:
     return best_per_key(resolve_ids(per_id, id_map), CANONICAL_ID, opt_out_order()).select(*OPT_OUT_COLUMNS)
 
 
+def decision_history(optouts: DataFrame, id_map: DataFrame) -> DataFrame:
+    """Each patient's decisions in sequence, with the dates between which each was current.
+
+    One row per canonical id and collection date, null ones included: of several decisions of a date, the
+    one that :func:`current_opt_out` prefers. Undated decisions come first. ``erases_objection`` marks a blank
+    or unknown answer right after an objection. The last row of a patient is the current decision.
+    """
+    date = "date_recueil_opposition"
+    per_id = best_per_key(recoded_opt_outs(optouts), ["ipp", date], [
+        F.col("opposition_recherche").desc_nulls_last(), F.col("opposition_recherche_raw").desc_nulls_last()])
+    kept = best_per_key(resolve_ids(per_id, id_map), [CANONICAL_ID, date], opt_out_order())
+    by_date = Window.partitionBy(CANONICAL_ID).orderBy(F.col(date).asc_nulls_first())  # a row for each date at most
+    return kept.select(
+        CANONICAL_ID, F.col(date).alias("current_from"), F.lead(date).over(by_date).alias("current_until"),
+        "opposition_recherche", "opposition_recherche_raw",
+        (F.col("opposition_recherche").isNull()
+         & F.coalesce(F.lag("opposition_recherche").over(by_date), F.lit(False))).alias("erases_objection"))
+
+
 def assemble_master(survivors: DataFrame, addresses: DataFrame, decisions: DataFrame) -> DataFrame:
     """Attach address and decision to each survivor and build the FHIR document."""
     enriched = enrich_left(survivors, CANONICAL_ID, addresses, decisions)

@@ -314,3 +314,22 @@ c AS (SELECT upper(trim(ville, ' ')) AS city, count(*) AS patients FROM current_
 SELECT (row_number() OVER (ORDER BY patients DESC, city ASC))::INTEGER AS rank, city, patients
 FROM c ORDER BY patients DESC, city ASC LIMIT 20
 """
+
+
+def decision_history_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each canonical patient's research decisions in sequence, to show when a blank answer erased an objection."""
+    return C.decision_history(_read(spark, folder, "research_optouts"), _id_map(spark, folder))
+
+
+DECISION_HISTORY_AUDIT_SQL = f"""
+WITH id_map AS ({S.ID_MAP}), {S.CURRENT_OPT_OUT_CTES},
+kept AS (
+  SELECT * FROM decisions QUALIFY row_number() OVER (PARTITION BY ipp_canonique, date_recueil_opposition ORDER BY
+    CASE WHEN ipp IS NOT DISTINCT FROM ipp_canonique THEN 0 ELSE 1 END, ipp ASC NULLS FIRST,
+    opposition_recherche DESC NULLS LAST, opposition_recherche_raw DESC NULLS LAST) = 1
+)
+SELECT ipp_canonique, date_recueil_opposition AS current_from, lead(date_recueil_opposition) OVER w AS current_until,
+       opposition_recherche, opposition_recherche_raw,
+       opposition_recherche IS NULL AND coalesce(lag(opposition_recherche) OVER w, false) AS erases_objection
+FROM kept WINDOW w AS (PARTITION BY ipp_canonique ORDER BY date_recueil_opposition ASC NULLS FIRST)
+"""
