@@ -188,10 +188,12 @@ def test_shards_hold_every_text_in_a_permuted_order(spark, scratch_dir):
     texts = some_texts(40)
     tokens = frame(spark, texts).select("doc_id", F.encode("text", "UTF-8").alias("ids"))
     places = training_order.write_shards(tokens, scratch_dir, 5, sequence_bytes=64, slots_per_shard=10).collect()
-    data = list(training_order.read_slots(scratch_dir, 0, len(places), 64, 10))
-    whole = b"".join(data[r.slot] for r in sorted(places, key=lambda r: r.sequence)).rstrip(b"\xfe")
+    data = list(training_order.read_slots(scratch_dir, 0, len(places), 64))
+    assert sorted(r.slot for r in places) == list(range(len(data)))
+    whole = b"".join(data[r.slot] for r in sorted(places, key=lambda r: r.sequence)).replace(b"\xfe", b"")
     assert sorted(whole.split(b"\xff")[:-1]) == sorted((t or "").encode() for t in texts)
-    assert list(training_order.read_slots(scratch_dir, 7, 6, 64, 10)) == data[7:13]
+    assert list(training_order.read_slots(scratch_dir, 7, 6, 64)) == data[7:13]
+    assert training_order.write_shards(tokens.where("false"), f"{scratch_dir}/none", 5).count() == 0
 
 
 @needs_tokenizers
@@ -204,12 +206,22 @@ def test_training_shards_hold_the_vocabularys_ids(spark, scratch_dir):
     data = list(training_order.read_slots(places[0].path.rpartition("/")[0], 0, len(places)))
     ids = np.frombuffer(b"".join(data[r.slot] for r in places), "<u2")
     end = max(ranks.values()) + 1
+    ids = ids[ids != end + 1]  # padding at the end of each partition
     ends = np.flatnonzero(ids == end)
     got = [part[part != end].tolist() for part in np.split(ids, ends + 1)]
-    assert set(got.pop()) <= {end + 1}
+    assert not got.pop()
     assert sorted(got) == sorted(library.encode_ordinary(t or "") for t in texts)
 
 
+def test_a_load_run_again_keeps_the_same_documents(spark):
+    docs = frame(spark, ["a", "b", "a", None, "c"])
+    index = exact_dedup.new_index(spark)
+    first, again = ({r.doc_id: (r.keep_id, r.kept) for r in exact_dedup.deduplicate(docs, index).collect()} for _ in range(2))
+    assert first == again and index.read().count() == 4
+    grown = docs.union(docs.where("doc_id = 1").selectExpr("doc_id + 90", "text", "id", "size"))
+    assert {r.doc_id for r in exact_dedup.deduplicate(grown, index).where("kept").collect()} == {1, 2, 3, 4}
+
+
 def test_large_groups_join_like_small_ones(spark):
     rows = spark.range(3000).selectExpr("id", "if(id < 2000, 0, id) AS k")
     groups = rows.groupBy("k").count()

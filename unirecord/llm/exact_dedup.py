@@ -42,10 +42,11 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
 
     Returns ``id_col``, ``keep_id``, ``group_size``, ``kept`` and ``digest`` (SHA-256 of the UTF-8
     text). Of equal texts in one load the row with the largest id stays, unless the index already
-    has the text: then none does, and ``keep_id`` is the earlier document. ``group_size`` counts the
-    rows of this load. Rows repeated with the same id and text are one document: all are ``kept``, or
-    none, and callers that want one row drop the others. A null text counts as empty; other columns are dropped. An empty load leaves
-    the index as it is.
+    has the text: then ``keep_id`` is the document that it names, and only that one stays if it comes again.
+    So a load that failed after its digests were added can be run again and keeps the same documents.
+    ``group_size`` counts the rows of this load. Rows repeated with the same id and text are one document:
+    all are ``kept``, or none, and callers that want one row drop the others. A null text counts as
+    empty; other columns are dropped. An empty load leaves the index as it is.
     """
     digests = cut_lineage(docs.select(
         F.col(id_col).alias("_id"),
@@ -55,10 +56,10 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
     fresh = groups.join(known.hint("merge"), "digest", "left_anti").withColumn("keep_id", F.col("latest"))
     seen = groups.join(known.hint("merge"), "digest")
     decided = cut_lineage(fresh.withColumn("fresh", F.lit(True)).unionByName(seen.withColumn("fresh", F.lit(False))))
-    index.append(decided.where("fresh"))
+    index.append(decided.where("fresh"))  # from files: what was decided doesn't change with the index
     return join_groups(digests, decided, "digest", "group_size").select(
         F.col("_id").alias(id_col), "keep_id", "group_size",
-        (F.col("fresh") & (F.col("_id") == F.col("keep_id"))).alias("kept"), "digest")
+        (F.col("_id") == F.col("keep_id")).alias("kept"), "digest")
 
 
 def new_index(spark: SparkSession, id_type: str = "bigint") -> DigestIndex:

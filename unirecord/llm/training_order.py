@@ -9,17 +9,19 @@ the same number of bytes: training reads shards from front to back and resumes a
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 from collections.abc import Iterator
 
 import numpy as np
+from pyarrow.fs import FileSelector
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unirecord.llm.batches import map_rows
 from unirecord.llm.byte_bpe import RANKS_FILE, read_ranks, token_ids
-from unirecord.llm.files import new_file, open_file
+from unirecord.llm.files import locate, new_file
 from unirecord.session import cut_lineage, new_run_id, output_root
 
 ROUNDS = 6
@@ -65,87 +67,95 @@ class Permutation:
 
 
 def write_shards(tokens: DataFrame, folder: str, key: int, id_col: str = "doc_id", ids_col: str = "ids",
-                 sequence_bytes: int = 8192, slots_per_shard: int = 4096, end: bytes = END_OF_TEXT,
-                 padding: bytes = PADDING) -> DataFrame:
+                 bounds: DataFrame | None = None, sequence_bytes: int = 8192, slots_per_shard: int = 8192,
+                 end: bytes = END_OF_TEXT, padding: bytes = PADDING) -> DataFrame:
     """Write all documents' tokens to shards in training order; returns where each sequence lies.
 
     ``ids_col`` holds packed token ids of fixed width; ``end``, one packed id, follows each document,
-    and ``padding`` fills the last sequence. The result has, for every sequence, its ``slot``, its
-    number ``sequence`` in the order of the input, ``shard``, ``path``, ``byte_offset``, ``doc_ids``
-    (of the documents it has parts of, in order) and ``sha256`` of its bytes. Null ids count as
-    empty; such a document is only an ``end``. No documents make no shards. Other columns are dropped.
-
-    ``tokens`` is read twice and must give the same rows in the same order, as files do: where ids
-    are costly to make or their order can change, write them to a table first. A difference is noticed
-    when shards are written, and stops the job.
+    and ``padding`` fills the last sequence of each input partition. The result has, for every sequence, its
+    ``slot`` in the training order, its number ``sequence``, which rises in the order of the input, ``shard``,
+    ``path``, ``byte_offset``, ``doc_ids`` (of the documents it has parts of, in order) and ``sha256`` of its
+    bytes. Null ids count as empty; such a document is only an ``end``. No documents make no shards. Other
+    columns are dropped. A task holds the ids of one document and the places of one shard.
+
+    Every partition gets a range of sequence numbers before its ids are known. ``bounds`` has the same
+    partitions as ``tokens``, as a selection from the same files has, and a column ``most``: the bytes that each row's
+    ids take at most. The numbers are permuted over all ranges, and each shard holds those of its share
+    that turn out to exist, up to ``slots_per_shard``. So ids are made once and lie on disk only in the
+    shuffle and in the shards. Without ``bounds`` the ids are measured, which makes them twice.
     """
     width = len(end)
     if sequence_bytes % width or len(padding) != width:
         raise ValueError("a sequence must hold a whole number of token ids")
     rows = tokens.select(F.col(id_col).alias("id"), F.coalesce(F.col(ids_col), F.lit(b"")).alias("ids"))
-    sizes = rows.groupBy(F.spark_partition_id().alias("part")).agg(F.sum(F.octet_length("ids") + width).alias("size"))
-    begins, total = {}, 0
+    sizes = bounds if bounds is not None else rows.select(F.octet_length("ids").alias("most"))
+    sizes = sizes.groupBy(F.spark_partition_id().alias("part")).agg(F.sum(F.coalesce("most", F.lit(0)) + width).alias("size"))
+    ranges, count = {}, 0
     for part, size in sorted(sizes.collect()):  # one number for each partition
-        begins[part], total = total, total + size
-    count = -(-total // sequence_bytes)
+        first, count = count, count - (-size // sequence_bytes)
+        ranges[part] = first, count
     order = Permutation(count, key)
-    shared = tokens.sparkSession.sparkContext.broadcast(begins)
+    shared = tokens.sparkSession.sparkContext.broadcast(ranges)
     id_type = rows.schema["id"].dataType.simpleString()
 
     def cut(incoming: Iterator[tuple]) -> Iterator[tuple]:
-        at = shared.value.get(TaskContext.get().partitionId(), 0)
+        first, beyond = shared.value.get(TaskContext.get().partitionId(), (0, 0))
+        at, waiting = first * sequence_bytes, None
         for name, ids in incoming:
             data = ids + end
-            first = at // sequence_bytes
-            numbers = np.arange(first, (at + len(data) - 1) // sequence_bytes + 1)
+            numbers = np.arange(at // sequence_bytes, (at + len(data) - 1) // sequence_bytes + 1)
+            if numbers[-1] >= beyond:
+                raise ValueError("a partition has more token ids than its bound or its first reading allow")
             done = 0
             for number, slot in zip(numbers.tolist(), order.slot(numbers).tolist()):
                 place = at % sequence_bytes
                 part = data[done:done + sequence_bytes - place]
-                yield slot, number, place, name, part
+                if waiting:
+                    yield waiting
+                waiting = slot, number, place, name, part
                 done, at = done + len(part), at + len(part)
+        if waiting:
+            yield *waiting[:4], waiting[4] + padding * (-at % sequence_bytes // width)
 
     def write(incoming: Iterator[tuple]) -> Iterator[tuple]:
-        row = next(incoming, None)
-        while row:
-            shard = row[0] // slots_per_shard
+        for shard, mine in itertools.groupby(incoming, lambda row: row[0] // slots_per_shard):
             path = f"{folder}/shard-{shard:08d}.bin"
             written = []
             with new_file(path) as out:
-                for slot in range(shard * slots_per_shard, min(count, (shard + 1) * slots_per_shard)):
-                    parts, names, number = [], [], None
-                    while row and row[0] == slot:
-                        number = row[1]
-                        parts.append(row[4])
-                        names.append(row[3])
-                        row = next(incoming, None)
-                    data = b"".join(parts)
-                    if number == count - 1:
-                        data += padding * ((sequence_bytes - len(data)) // width)
+                for place, (_, parts) in enumerate(itertools.groupby(mine, lambda row: row[0])):
+                    parts = list(parts)
+                    data = b"".join(part[4] for part in parts)
                     if len(data) != sequence_bytes:
-                        raise ValueError(f"slot {slot} has {len(data)} bytes: the input changed between two reads")
+                        raise ValueError(f"sequence {parts[0][1]} has {len(data)} bytes: parts of it are missing")
                     out.write(data)
-                    written.append((slot, number, shard, path, (slot % slots_per_shard) * sequence_bytes,
-                                    list(dict.fromkeys(names)), hashlib.sha256(data).hexdigest()))
+                    written.append((place, parts[0][1], shard, path, place * sequence_bytes,
+                                    list(dict.fromkeys(part[3] for part in parts)), hashlib.sha256(data).hexdigest()))
             yield from written
 
     parts = map_rows(rows, cut, f"slot long, sequence long, place int, id {id_type}, part binary")
     shards = max(1, -(-count // slots_per_shard))
     dealt = parts.repartitionById(shards, (F.col("slot") / slots_per_shard).cast("int")).sortWithinPartitions("slot", "place")
-    return map_rows(dealt, write, f"slot long, sequence long, shard long, path string, byte_offset long, doc_ids array<{id_type}>, sha256 string")
+    written = cut_lineage(map_rows(
+        dealt, write, f"place long, sequence long, shard long, path string, byte_offset long, doc_ids array<{id_type}>, sha256 string"))
+    before = F.sum("size").over(Window.orderBy("shard")) - F.col("size")  # one row for each shard
+    starts = written.groupBy("shard").agg(F.count(F.lit(1)).alias("size")).select("shard", before.alias("start"))
+    return written.join(starts, "shard").select(
+        (F.col("start") + F.col("place")).alias("slot"), "sequence", "shard", "path", "byte_offset", "doc_ids", "sha256")
 
 
-def read_slots(folder: str, first: int, count: int, sequence_bytes: int = 8192, slots_per_shard: int = 4096) -> Iterator[bytes]:
+def read_slots(folder: str, first: int, count: int, sequence_bytes: int = 8192) -> Iterator[bytes]:
     """Sequences in training order from slot ``first`` on, as a training process reads them."""
-    slot = first
-    while slot < first + count:
-        with open_file(f"{folder}/shard-{slot // slots_per_shard:08d}.bin") as shard:
-            shard.seek(slot % slots_per_shard * sequence_bytes)
-            for _ in range(min(first + count - slot, slots_per_shard - slot % slots_per_shard)):
-                if not (data := shard.read(sequence_bytes)):
-                    return
-                yield data
-                slot += 1
+    system, inner = locate(folder)
+    begin = 0
+    for file in sorted(system.get_file_info(FileSelector(inner)), key=lambda f: f.path):
+        size = file.size // sequence_bytes if file.base_name.endswith(".bin") else 0
+        start, stop = max(first, begin), min(first + count, begin + size)
+        if start < stop:
+            with system.open_input_file(file.path) as shard:
+                shard.seek((start - begin) * sequence_bytes)
+                for _ in range(start, stop):
+                    yield shard.read(sequence_bytes)
+        begin += size
 
 
 def training_shards(spark, folder: str, key: int = 20_240_501, tokenizers: str | None = None) -> DataFrame:
@@ -159,6 +169,7 @@ def training_shards(spark, folder: str, key: int = 20_240_501, tokenizers: str |
     unused = max(read_ranks(ranks_path).values()) + 1
     dtype = "<u2" if unused + 1 < 1 << 16 else "<u4"
     end, padding = (np.array(i, dtype).tobytes() for i in (unused, unused + 1))
-    root = f"{output_root(spark)}/training_shards_{new_run_id()}"
-    token_ids(docs, ranks_path, dtype).write.parquet(f"{root}/ids")  # read twice, encoded once
-    return cut_lineage(write_shards(spark.read.parquet(f"{root}/ids"), f"{root}/shards", key, end=end, padding=padding))
+    # A token stands for a byte at least.
+    bounds = docs.select("doc_id", (F.octet_length(F.coalesce("text", F.lit(""))) * len(end)).alias("most"))
+    return write_shards(token_ids(docs, ranks_path, dtype), f"{output_root(spark)}/training_shards_{new_run_id()}", key,
+                        bounds=bounds, end=end, padding=padding)
