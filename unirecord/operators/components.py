@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges with a null end are ignored. Each round, every node chooses the neighbour that comes first in
     a new random order, and joins the one which that neighbour chose. What is left is a smaller graph
     with the same components: its nodes shrink by a constant factor a round, for long chains as for
-    large stars. Rounds end when no edge is left.
+    large stars. Rounds end when no edge is left. Joins are sort-merge joins: so many small broadcast
+    tables would pile up in the driver.
     """
     both = edges.where("a is not null and b is not null").select("a", "b")
     loops = both.where("a = b").select(F.col("a").alias("node")).distinct()
@@ -27,19 +28,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         nearest = ways.groupBy("a").agg(F.min(F.struct(order.alias("order"), F.col("b"))).alias("first")).select(
             F.col("a").alias("node"), F.col("first.b").alias("near"))
         # Two nodes that chose each other take the smaller one, so every component loses a node at least.
-        step = cut_lineage(nearest.join(nearest.toDF("near", "next"), "near").select(
+        step = cut_lineage(nearest.join(nearest.toDF("near", "next").hint("merge"), "near").select(
             "node", F.when(F.col("next") == F.col("node"), F.least("node", "near")).otherwise(F.col("next")).alias("label")))
         steps.append(step)
-        moved = left.join(step.toDF("a", "to_a"), "a").join(step.toDF("b", "to_b"), "b").where("to_a != to_b")
+        moved = left.join(step.toDF("a", "to_a").hint("merge"), "a").join(step.toDF("b", "to_b").hint("merge"), "b").where("to_a != to_b")
         left = cut_lineage(moved.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct())
     labels = left.select(F.col("a").alias("node"), F.col("b").alias("label"))  # empty by now
     for number, step in reversed(list(enumerate(steps))):
-        later = labels.toDF("label", "final")
+        later = labels.toDF("label", "final").hint("merge")
         labels = step.join(later, "label", "left").select("node", F.coalesce("final", "label").alias("label"))
         if number % 3 == 0:  # keeps plans short
             labels = cut_lineage(labels)
     if steps:
         smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
-        labels = labels.join(smallest, "label").select("node", F.col("component").alias("label"))
+        labels = labels.join(smallest.hint("merge"), "label").select("node", F.col("component").alias("label"))
     alone = loops.join(labels, "node", "left_anti").select("node", F.col("node").alias("label"))
     return labels.unionByName(alone).withColumnRenamed("label", "component")
