@@ -35,6 +35,8 @@ PORTION, LOCAL_COUNT = 4_000_000, 2
 FREQUENT = 500_000
 #: Bits by which tasks skip documents that no comparison needs.
 MARKS = 1 << 22
+#: Links left at which one task finishes the groups, to spare the driver the plans of the last rounds.
+LAST_EDGES = 1_000_000
 
 
 #: An odd number whose powers mark a byte's place in a word, and its inverse modulo 2**64.
@@ -298,11 +300,12 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     tried = cut_lineage(met.where((F.col("set") != F.col("head.set")) & possible)
                         .select(F.least("set", "head.set").alias("a"), F.greatest("set", "head.set").alias("b")).distinct())
     found = similar_of(tried)
-    rest = cut_lineage(unconnected_pairs(met, connected_components(found), limit).join(tried, ["a", "b"], "left_anti"))
+    rest = cut_lineage(unconnected_pairs(met, connected_components(found, LAST_EDGES), limit).join(tried, ["a", "b"], "left_anti"))
     found = found.unionByName(similar_of(rest))
 
     groups = connected_components(
-        found.join(firsts.toDF("a", "id_a"), "a").join(firsts.toDF("b", "id_b"), "b").select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+        found.join(firsts.toDF("a", "id_a"), "a").join(firsts.toDF("b", "id_b"), "b").select(F.col("id_a").alias("a"), F.col("id_b").alias("b")),
+        LAST_EDGES)
     of_set = firsts.join(groups.toDF("id", "component_id"), "id", "left").select("set", F.coalesce("component_id", "id").alias("component_id"))
     sized = of_set.join(documents.groupBy("set").count(), "set")
     linked = join_groups(documents.where("set is not null"), sized, "set", "count").select("id", "size", "component_id")
