@@ -15,11 +15,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from unirecord.plans import addresses, analytics, documents, exports, identity, linkage, master, persons, quality, releases, sketches
+from unirecord.plans import (addresses, analytics, documents, exports, identity, linkage, master, persons, quality, releases, research,
+                             search, sketches)
 from unirecord.sources.sinks import VersionedFolder
 from unirecord.streaming import jobs as streams
 
-MODULES = (master, exports, analytics, identity, quality, sketches, linkage, persons, documents, addresses, releases, streams)
+MODULES = (master, exports, analytics, identity, quality, sketches, linkage, persons, documents, addresses, releases, research, search, streams)
 
 
 def available_jobs() -> dict:
@@ -35,6 +36,7 @@ def available_jobs() -> dict:
     # Building blocks of other jobs (a raw stream, a pair of frames), not jobs by themselves.
     jobs.pop("landed_rows_stream", None)
     jobs.pop("multi_hop_master_frame", None)
+    jobs.pop("research_details", None)
     return jobs
 
 

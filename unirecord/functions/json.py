@@ -17,3 +17,19 @@ def to_compact_json(c: Column) -> Column:
 def pack_json(*columns: str) -> Column:
     """One JSON object holding the named columns, in the given order."""
     return to_compact_json(F.struct(*[F.col(c) for c in columns]))
+
+
+def _without_escapes(document: Column) -> Column:
+    """The document with each escaped backslash and quote replaced by a letter, so that every quote left delimits a text."""
+    return F.replace(F.replace(document, F.lit("\\\\"), F.lit("x")), F.lit('\\"'), F.lit("x"))
+
+
+def has_empty_text(document: Column) -> Column:
+    """Whether any value of a JSON document, at any depth, is a text of length 0. Keys don't count."""
+    return _without_escapes(document).rlike(r'""(?!\s*:)')
+
+
+def has_null_element(document: Column) -> Column:
+    """Whether any array of a JSON document, at any depth, holds null. Null values of objects don't count."""
+    structure = F.regexp_replace(_without_escapes(document), '"[^"]*"', "x")
+    return structure.rlike(r"[\[,]\s*null")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from unirecord.functions.json import pack_json, to_compact_json
+from unirecord.functions.json import has_empty_text, has_null_element, pack_json, to_compact_json
 
 # Address payload keys, in the order they appear in the packed JSON.
 ADDRESS_FIELDS = ("ligne_adresse", "code_postal", "ville", "pays", "type_adresse", "date_debut",
@@ -46,3 +46,19 @@ def fhir_patient(id_col: str = "ipp_canonique", family_col: str = "nom_naissance
         _iso_date(death_col).alias("deceasedDateTime"),
     )
     return to_compact_json(doc)
+
+
+def patient_document_problems(document: Column) -> Column:
+    """Why a FHIR server would reject a Patient document: an array of problems, empty for a valid document.
+
+    ``missing_id``; ``invalid_id``, which is not 1 to 64 letters, digits, hyphens and full stops;
+    ``null_element`` in an array; ``empty_string`` as a value at any depth.
+    """
+    given_id = F.get_json_object(document, "$.id")
+    checks = {
+        "missing_id": given_id.isNull(),
+        "invalid_id": ~given_id.rlike(r"\A[A-Za-z0-9.-]{1,64}\z"),
+        "null_element": has_null_element(document),
+        "empty_string": has_empty_text(document),
+    }
+    return F.array_compact(F.array(*(F.when(failed, F.lit(problem)) for problem, failed in checks.items())))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from unirecord.operators import consolidation as C
 from unirecord.operators import persons as P
+from unirecord.operators.admissions import match_admissions
+from unirecord.operators.identity import canonical_id_map
 from unirecord.plans import sqlparts as S
 from unirecord.plans.identity import MERGE_EDGES_SQL
 from unirecord.session import cut_lineage
@@ -86,3 +89,26 @@ SELECT person_id, ipp, nom_naissance_norm, prenoms_norm, date_naissance_norm, da
        list_sort(list_distinct(list_filter([{", ".join(f"from_{c}" for c in _FIELDS)}], lambda x: x IS NOT NULL AND x <> ipp))) AS filled_from
 FROM best
 """
+
+
+def unidentified_admission_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The details of unidentified admissions, with the known patients they probably belong to."""
+    records = read_extract(spark, folder, "patient_records")
+    return match_admissions(records, C.survivors_of(records, canonical_id_map(read_extract(spark, folder, "ipp_lifecycle"))))
+
+
+UNIDENTIFIED_ADMISSION_MATCHES_SQL = f"""
+WITH {S.SURVIVOR_CTES},
+cases AS (
+  SELECT nom_naissance_norm, {_GIVEN_KEY} AS given_key, date_naissance_norm, gender_fhir, count(*) AS records
+  FROM (SELECT {S.STANDARDIZED_COLUMNS} FROM patient_records WHERE ipp = {_PLACEHOLDER}) GROUP BY ALL
+),
+known AS (SELECT *, {_GIVEN_KEY} AS k FROM survivors WHERE ipp_canonique <> {_PLACEHOLDER})
+SELECT c.nom_naissance_norm, c.given_key, c.date_naissance_norm, c.gender_fhir, c.records, count(s.ipp_canonique) AS candidates,
+       CASE WHEN count(s.ipp_canonique) = 1 THEN min(s.ipp_canonique) END AS ipp_canonique
+FROM cases c LEFT JOIN known s
+  ON c.date_naissance_norm = s.date_naissance_norm AND c.gender_fhir = s.gender_fhir AND c.gender_fhir <> 'unknown'
+ AND ((c.nom_naissance_norm = s.nom_naissance_norm AND NOT {S.blank('c.nom_naissance_norm')})
+      OR (c.given_key = s.k AND NOT {S.blank('c.given_key')}))
+GROUP BY ALL
+"""
