@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from unirecord.sources.csvrecords import read_csv_records
+
 LANDED_AT = "loaded_at"
 
 
@@ -119,7 +121,7 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # A quoted value may hold a line break; each file is then read by one task.
+    # A quoted value may hold a line break.
     "multiLine": "true",
 }
 
@@ -130,6 +132,7 @@ def read_csv_extract(spark: SparkSession, path: str, extract: Extract | str) ->
     The header is checked first, so a missing required column fails the read instead of
     silently shifting values. Empty fields read as null; spaces and the text ``NULL`` survive.
     A trailing comma on every line yields one extra, all-null column named ``_c<N>``.
+    Large files are read by several tasks, even where quoted values hold line breaks.
     """
     if isinstance(extract, str):
         extract = EXTRACTS[extract]
@@ -140,5 +143,6 @@ def read_csv_extract(spark: SparkSession, path: str, extract: Extract | str) ->
             f"{extract.name}: required column(s) missing: {', '.join(require_columns_in)}")
     # Every column of the file is text; names come from the header (blank names become _cN).
     names = [h if h else f"_c{i}" for i, h in enumerate(header)]
-    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    schema = ", ".join(f"`{n.replace('`', '``')}` string" for n in names)
+    options = {k: v for k, v in CSV_READ_OPTIONS.items() if k not in ("header", "multiLine")}
+    return read_csv_records(spark, path).select(F.from_csv("record", schema, options).alias("row")).select("row.*")
