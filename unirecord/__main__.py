@@ -60,6 +60,7 @@ def main(argv=None) -> int:
     if args.save:
         folder = VersionedFolder(spark, args.save)
         run = folder.commit(folder.write(result))
+        folder.show(run)
         print(f"wrote {folder.path(run)}")
     else:
         result.show(args.show, truncate=False)
