@@ -80,6 +80,27 @@ def test_strongly_connected_matches_reachability(spark):
         assert got == _sccs(pairs)
 
 
+def test_cycles_through_ids_with_several_targets(spark):
+    rnd = random.Random(5)
+    ring = [(f"k{i:02d}", f"k{(i + 1) % 30:02d}") for i in range(30)]
+    forks = [("k03", "end"), ("k17", "k05"), ("k20", "out0"), ("out0", "out1"), ("in0", "k09"), ("in0", "in1"), ("in1", "k10")]
+    dense = [(f"d{rnd.randrange(12)}", f"d{rnd.randrange(12)}") for _ in range(24)]
+    for pairs in (ring + forks, ring + forks + [("e", "e"), ("e", "k01")], dense, ring[:-1] + forks[:1], []):
+        got = G.strongly_connected(_edges(spark, pairs + pairs[:3])).collect()
+        assert len(got) == len({r.ipp for r in got})
+        assert {r.ipp: (r.cycle_id, r.cycle_size) for r in got} == _sccs(pairs)
+
+
+def test_cycles_behind_a_long_chain_take_few_rounds(spark, monkeypatch):
+    written = []
+    cut = G.cut_lineage
+    monkeypatch.setattr(G, "cut_lineage", lambda df: written.append(1) or cut(df))
+    chain = [(f"m{i:04d}", f"m{i + 1:04d}") for i in range(1000)] + [("m1000", "x"), ("x", "m1000")]
+    got = {r.ipp: (r.cycle_id, r.cycle_size) for r in G.strongly_connected(_edges(spark, chain)).collect()}
+    assert got == {"m1000": ("m1000", 2), "x": ("m1000", 2)}
+    assert len(written) < 30
+
+
 def test_connected_components_matches_union_find(spark):
     for pairs in _graph_cases():
         nodes = sorted({s for s, _ in pairs} | {d for _, d in pairs} | {"iso"})

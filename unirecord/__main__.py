@@ -15,12 +15,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from unirecord.plans import (addresses, analytics, documents, exports, identity, linkage, master, persons, quality, releases, research,
+from unirecord.plans import (access, addresses, analytics, documents, exports, identity, linkage, master, persons, quality, releases, research,
                              search, sketches)
 from unirecord.sources.sinks import VersionedFolder
 from unirecord.streaming import jobs as streams
 
-MODULES = (master, exports, analytics, identity, quality, sketches, linkage, persons, documents, addresses, releases, research, search, streams)
+MODULES = (master, exports, analytics, identity, quality, sketches, linkage, persons, documents, addresses, releases, research, search, access,
+           streams)
 
 
 def available_jobs() -> dict:

@@ -48,6 +48,43 @@ def fhir_patient(id_col: str = "ipp_canonique", family_col: str = "nom_naissance
     return to_compact_json(doc)
 
 
+def replaced_patient(id_col: str = "ipp", replaced_by_col: str = "replaced_by") -> Column:
+    """FHIR R4 Patient document of a merged identifier: inactive, with a link to the patient that replaces it."""
+    return to_compact_json(F.struct(
+        F.lit("Patient").alias("resourceType"),
+        F.col(id_col).alias("id"),
+        F.lit(False).alias("active"),
+        F.array(F.struct(
+            F.struct(F.concat(F.lit("Patient/"), F.col(replaced_by_col)).alias("reference")).alias("other"),
+            F.lit("replaced-by").alias("type"),
+        )).alias("link"),
+    ))
+
+
+def _coded(system: str, code: str) -> Column:
+    return F.struct(F.array(F.struct(F.lit(system).alias("system"), F.lit(code).alias("code"))).alias("coding"))
+
+
+def research_consent(id_col: str = "ipp_canonique", type_col: str = "provision_type", date_col: str = "decision_date") -> Column:
+    """FHIR R4 Consent document of a research decision, ``permit`` or ``deny``.
+
+    Its id is a digest of the patient's id, so it is the same in every run and valid for any patient id.
+    The policy rule says that patients take part unless they object, which is how decisions are asked for.
+    """
+    terms = "http://terminology.hl7.org/CodeSystem/"
+    return to_compact_json(F.struct(
+        F.lit("Consent").alias("resourceType"),
+        F.sha2(F.col(id_col), 256).alias("id"),
+        F.lit("active").alias("status"),
+        _coded(terms + "consentscope", "research").alias("scope"),
+        F.array(_coded(terms + "consentcategorycodes", "research")).alias("category"),
+        F.struct(F.concat(F.lit("Patient/"), F.col(id_col)).alias("reference")).alias("patient"),
+        _iso_date(date_col).alias("dateTime"),
+        _coded(terms + "v3-ActCode", "OPTOUT").alias("policyRule"),
+        F.struct(F.col(type_col).alias("type")).alias("provision"),
+    ))
+
+
 def patient_document_problems(document: Column) -> Column:
     """Why a FHIR server would reject a Patient document: an array of problems, empty for a valid document.
 

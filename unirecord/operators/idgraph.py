@@ -33,26 +33,35 @@ def merge_edges(lifecycle: DataFrame, id_col: str = "ipp", status_col: str = "st
             .select(F.col(id_col).alias("src"), F.trim(principal).alias("dst")).distinct())
 
 
-def _cycle_nodes(nxt: DataFrame) -> DataFrame:
-    """Nodes on cycles of a functional graph ``nxt(v, j)`` (one successor per node).
+def _double_pointers(nxt: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Follow a functional graph ``nxt(v, j)`` (one successor per node) to its end in few rounds.
 
     Pointer doubling J <- J o J, where nodes outside ``v`` (terminals) are fixed points. The
     image of J inside the node set shrinks until J permutes it; at that point the image is
-    exactly the set of nodes on cycles.
+    exactly the set of nodes on cycles. Returns the pointers of every round, whose steps are 1, 2, 4
+    and so on, and the nodes on cycles. In the last round all other nodes point to their terminal or
+    to a node on a cycle.
     """
     state = cut_lineage(nxt.select("v", "j"))
+    rounds = [state]
     size = state.join(state.select(F.col("v").alias("j")), "j", "left_semi").select("j").distinct().count()
     for _ in itertools.count():
         nxt_state = state.alias("a").join(state.alias("b"), F.col("a.j") == F.col("b.v"), "left").select(
             F.col("a.v").alias("v"), F.coalesce(F.col("b.j"), F.col("a.j")).alias("j"))
         state = cut_lineage(nxt_state)
+        rounds.append(state)
         image = state.join(state.select(F.col("v").alias("j")), "j", "left_semi").select("j").distinct()
         new_size = image.count()
         if new_size == size:
-            return cut_lineage(image.select(F.col("j").alias("v")))
+            return rounds, cut_lineage(image.select(F.col("j").alias("v")))
         size = new_size
 
 
+def _cycle_nodes(nxt: DataFrame) -> DataFrame:
+    """Nodes on cycles of a functional graph ``nxt(v, j)``."""
+    return _double_pointers(nxt)[1]
+
+
 def _cycle_min(cycle_next: DataFrame) -> DataFrame:
     """For nodes on cycles (``v``, successor ``j``): the smallest id on the cycle and its size.
 
@@ -151,19 +160,17 @@ def _trim_acyclic(edges: DataFrame) -> DataFrame:
         current, n = kept, m
 
 
-def strongly_connected(edges: DataFrame) -> DataFrame:
-    """Ids on cycles of a directed graph: ``ipp``, ``cycle_id`` (smallest id of its strongly
-    connected set) and ``cycle_size``. Self-loops are cycles of size 1.
+def _coloured(edges: DataFrame) -> DataFrame:
+    """``v``, ``c``: ids on cycles of a directed graph, with one id of their strongly connected set.
 
     Forward-backward colouring: propagate the smallest reaching id forward; each id whose
     colour is itself is a root, and the ids of its colour that reach it backwards form its
-    strongly connected set. Found sets are removed and the rest is coloured again.
+    strongly connected set. Found sets are removed and the rest is coloured again. Rounds grow with
+    the longest path, so this serves graphs that :func:`_cycle_members` can't shorten.
     """
     remaining = _trim_acyclic(edges)
-    found = None
-    for _ in itertools.count():
-        if remaining.limit(1).count() == 0:
-            break
+    found = remaining.select(F.col("src").alias("v"), F.col("src").alias("c")).limit(0)
+    while remaining.limit(1).count() > 0:
         nodes = remaining.select(F.col("src").alias("v")).union(remaining.select(F.col("dst").alias("v"))).distinct()
         color = cut_lineage(nodes.select("v", F.col("v").alias("c")))
         for _ in itertools.count():
@@ -189,20 +196,57 @@ def strongly_connected(edges: DataFrame) -> DataFrame:
             if grown.limit(1).count() == 0:
                 break
             reached = cut_lineage(reached.unionByName(grown).distinct())
-        found = reached if found is None else cut_lineage(found.unionByName(reached))
+        found = cut_lineage(found.unionByName(reached))
         done = reached.select("v")
         remaining = cut_lineage(
             remaining.join(done, remaining["src"] == done["v"], "left_anti")
             .join(done, remaining["dst"] == done["v"], "left_anti"))
-    if found is None:
-        spark = edges.sparkSession
-        return spark.createDataFrame([], "ipp string, cycle_id string, cycle_size int")
-    sizes = found.groupBy("c").agg(F.count(F.lit(1)).cast("int").alias("cycle_size"))
-    loops = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("v")).distinct()
-    members = found.join(sizes, "c")
-    on_cycle = members.where(F.col("cycle_size") >= 2).unionByName(
-        members.where(F.col("cycle_size") == 1).join(loops, "v", "left_semi"))
-    return on_cycle.select(F.col("v").alias("ipp"), F.col("c").alias("cycle_id"), "cycle_size")
+    alone = found.groupBy("c").agg(F.count(F.lit(1)).alias("n")).where("n = 1").select("c")
+    loops = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("v"))
+    return found.join(alone, "c", "left_anti").select("v", "c").unionByName(
+        found.join(alone, "c", "left_semi").join(loops, "v", "left_semi"))
+
+
+def _cycle_members(edges: DataFrame) -> DataFrame:
+    """``v``, ``c``: ids on cycles of a directed graph of distinct edges, with one id of their strongly connected set.
+
+    Most ids have a single target. Pointer doubling finds the cycles among them, and lets each edge of the
+    other ids lead straight to the next id with several targets, or nowhere. The few ids with several targets
+    form a smaller graph, which is solved the same way. Its cycles then mark the ids that they pass through.
+    """
+    edges = cut_lineage(edges.select("src", "dst"))
+    targets = edges.groupBy(F.col("src").alias("v")).agg(F.min("dst").alias("j"), F.count(F.lit(1)).alias("n"))
+    single = cut_lineage(targets.where("n = 1").select("v", "j"))
+    if single.limit(1).count() == 0:
+        return _coloured(edges)
+    pointers, closed = _double_pointers(single)
+    found = _cycle_min(single.join(closed, "v", "left_semi")).select("v", F.col("cycle_id").alias("c"))
+    forks = edges.join(single.select(F.col("v").alias("src")), "src", "left_anti")
+    if forks.limit(1).count() == 0:
+        return found
+    ends = pointers[-1].select(F.col("v").alias("dst"), F.col("j").alias("end"))
+    routes = forks.join(ends, "dst", "left").select("src", "dst", F.coalesce("end", "dst").alias("end"))
+    routes = cut_lineage(routes.join(forks.select(F.col("src").alias("end")).distinct(), "end", "left_semi"))
+    inner = cut_lineage(_cycle_members(routes.select("src", F.col("end").alias("dst")).distinct()))
+    passed = routes.join(inner.toDF("src", "c"), "src").join(inner.toDF("end", "c"), ["end", "c"]).select(F.col("dst").alias("v"), "c")
+    passed = cut_lineage(passed.unionByName(inner).distinct())
+    if passed.limit(1).count() > 0:
+        for step in reversed(pointers):  # steps of every length up to the longest path
+            further = passed.join(step, "v").select(F.col("j").alias("v"), "c")
+            passed = cut_lineage(passed.unionByName(further).distinct())
+    return found.unionByName(passed)
+
+
+def strongly_connected(edges: DataFrame) -> DataFrame:
+    """Ids on cycles of a directed graph: ``ipp``, ``cycle_id`` (smallest id of its strongly
+    connected set) and ``cycle_size``. Self-loops are cycles of size 1.
+
+    Rounds grow with the logarithm of chain lengths. Only runs of ids that each have several targets,
+    all of them leading to further such ids, take a round or more for each id.
+    """
+    members = cut_lineage(_cycle_members(edges.distinct()))
+    sets = members.groupBy("c").agg(F.min("v").alias("cycle_id"), F.count(F.lit(1)).cast("int").alias("cycle_size"))
+    return members.join(sets, "c").select(F.col("v").alias("ipp"), "cycle_id", "cycle_size")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

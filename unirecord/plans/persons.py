@@ -8,6 +8,7 @@ from unirecord.operators import consolidation as C
 from unirecord.operators import persons as P
 from unirecord.operators.admissions import match_admissions
 from unirecord.operators.identity import canonical_id_map
+from unirecord.operators.slips import divide_mixed_records, misspelt_duplicates
 from unirecord.plans import sqlparts as S
 from unirecord.plans.identity import MERGE_EDGES_SQL
 from unirecord.session import cut_lineage
@@ -112,3 +113,55 @@ FROM cases c LEFT JOIN known s
       OR (c.given_key = s.k AND NOT {S.blank('c.given_key')}))
 GROUP BY ALL
 """
+
+
+def misspelt_duplicate_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of patients who are probably one person entered twice, with a slip in the surname or the birth date."""
+    id_map = canonical_id_map(read_extract(spark, folder, "ipp_lifecycle"))
+    return misspelt_duplicates(C.survivors_of(read_extract(spark, folder, "patient_records"), id_map))
+
+
+MISSPELT_DUPLICATE_PATIENTS_SQL = f"""
+WITH {S.SURVIVOR_CTES},
+p AS (
+  SELECT ipp_canonique AS id, nom_naissance_norm AS n, {_GIVEN_KEY} AS g, date_naissance_norm AS d, gender_fhir AS s
+  FROM survivors
+  WHERE ipp_canonique <> {_PLACEHOLDER} AND NOT {S.blank('nom_naissance_norm')} AND NOT {S.blank(_GIVEN_KEY)}
+    AND date_naissance_norm IS NOT NULL AND gender_fhir <> 'unknown'
+)
+SELECT a.id AS id_a, b.id AS id_b, CASE WHEN a.n = b.n THEN 'birth_date' ELSE 'surname' END AS slip
+FROM p a JOIN p b ON a.g = b.g AND a.s = b.s AND a.id < b.id
+WHERE (a.d = b.d AND a.n <> b.n AND len(list_filter(range(1, greatest(length(a.n), length(b.n)) + 1), lambda i:
+         a.n[1:i - 1] = b.n[1:i - 1]
+         AND (a.n[i + 1:] = b.n[i + 1:] OR a.n[i + 1:] = b.n[i:] OR a.n[i:] = b.n[i + 1:]
+              OR (a.n[i:i] = b.n[i + 1:i + 1] AND a.n[i + 1:i + 1] = b.n[i:i] AND a.n[i + 2:] = b.n[i + 2:])))) > 0)
+   OR (a.n = b.n AND a.d <> b.d AND year(a.d) = year(b.d) AND month(a.d) = day(b.d) AND day(a.d) = month(b.d))
+"""
+
+
+def mixed_patient_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Identifiers that hold the records of different people, divided into those people, to undo wrong merges."""
+    return divide_mixed_records(read_extract(spark, folder, "patient_records"),
+                                canonical_id_map(read_extract(spark, folder, "ipp_lifecycle")))
+
+
+MIXED_PATIENT_RECORDS_SQL = f"""
+WITH RECURSIVE id_map AS ({S.ID_MAP}),
+i AS (
+  SELECT DISTINCT ipp_canonique AS k, ipp, nom_naissance_norm AS n, {_GIVEN_KEY} AS g, date_naissance_norm AS d
+  FROM (SELECT r.*, {S.STANDARDIZED_COLUMNS} FROM ({S.resolved('patient_records')}) r)
+  WHERE ipp <> {_PLACEHOLDER} AND ipp_canonique <> {_PLACEHOLDER} AND NOT {S.blank('nom_naissance_norm')}
+    AND NOT {S.blank(_GIVEN_KEY)} AND date_naissance_norm IS NOT NULL
+),
+x AS (SELECT k, n, g, d, row_number() OVER (ORDER BY k, n, g, d) AS v FROM (SELECT DISTINCT k, n, g, d FROM i)),
+u AS (SELECT a.v AS a, b.v AS b FROM x a JOIN x b ON a.k = b.k
+      WHERE (a.n = b.n)::INTEGER + (a.g = b.g)::INTEGER + (a.d = b.d)::INTEGER >= 2),
+reach(a, b) AS (SELECT a, b FROM u UNION SELECT r.a, u.b FROM reach r JOIN u ON r.b = u.a),
+person AS (SELECT a AS v, min(b) AS p FROM reach GROUP BY a),
+placed AS (SELECT i.*, p, row_number() OVER (PARTITION BY i.k ORDER BY i.ipp, i.n, i.g, i.d) AS rn
+         FROM i JOIN x USING (k, n, g, d) JOIN person USING (v)),
+firsts AS (SELECT *, min(rn) OVER (PARTITION BY k, p) AS first_rn FROM placed),
+numbered AS (SELECT *, dense_rank() OVER (PARTITION BY k ORDER BY first_rn) AS person_no FROM firsts)
+SELECT k AS ipp_canonique, ipp, n AS nom_naissance_norm, g AS given_key, d AS date_naissance_norm, person_no::INTEGER AS person_no
+FROM numbered QUALIFY max(person_no) OVER (PARTITION BY k) > 1
+"""
