@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from oracle import duck, rows_of_spark
 from unirecord.operators.addresses import postcode_kind, standardize_line, standardize_postcode
-from unirecord.operators.linkage import linkage_weights
+from unirecord.operators.linkage import fit_fellegi_sunter, linkage_weights
 from unirecord.operators.profiling import repair_columns, repair_double_encoding
 from unirecord.plans import documents, linkage, master, quality, sketches
 
@@ -199,3 +199,13 @@ def test_address_history_consistency_matches_pick_by_hand(spark):
     want = {(k, a, key, current.get(k), current.get(k) == key) for (k, a), (_, key) in best.items()}
     got = {tuple(r) for r in address_history_consistency(spark, folder).collect()}
     assert got == want and len(got) > 0
+
+
+def test_fields_that_nearly_always_agree_keep_their_probability():
+    # Of a million matches, 50 disagree in the first field and a tenth in the second; other pairs agree in neither by more than chance.
+    patterns = {(1, 1): 899_950, (1, 0): 100_000, (0, 1): 50, (0, 0): 10**10}
+    m, share = fit_fellegi_sunter(patterns, [1e-7, 1e-7])
+    assert m[0] > 0.9995 and 0.88 < m[1] < 0.92
+    assert share < 1.2e-4
+    never, _ = fit_fellegi_sunter({(1, 1, 0): 1000, (0, 0, 0): 10**9}, [1e-6, 1e-6, 0.5])
+    assert 0 < never[2] < 0.002

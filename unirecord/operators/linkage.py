@@ -61,20 +61,23 @@ def pattern_counts(agree: dict[frozenset, int], fields: Sequence[str]) -> dict[t
     return out
 
 
-# m probabilities are kept inside this range: a field that never agrees among matches in one
-# extract must not become an absolute veto.
-M_FLOOR, M_CEILING = 0.001, 0.999
+#: Weight, in matches, of the prior belief that fields of a match agree as often as ``m_start`` says. So a field
+#: that never agrees among the matches of one extract doesn't become an absolute veto, while many matches outweigh it.
+PRIOR_MATCHES = 1.0
+#: Fitting ends when no estimate changes by more than this.
+TOLERANCE = 1e-8
 
 
-def fit_fellegi_sunter(patterns: dict[tuple, int], u: Sequence[float], iterations: int = 200,
-                       m_start: float = 0.9, match_start: float = 1e-4) -> tuple[list[float], float]:
-    """EM for the m probabilities and the match proportion, with u probabilities held fixed."""
+def fit_fellegi_sunter(patterns: dict[tuple, int], u: Sequence[float], m_start: float = 0.9,
+                       match_start: float = 1e-4) -> tuple[list[float], float]:
+    """EM for the m probabilities and the match proportion until they settle, with u probabilities held fixed."""
     nf = len(u)
     m = [m_start] * nf
     lam = match_start
     total = float(sum(patterns.values()))
     eps = 1e-12
-    for _ in range(iterations):
+    change = 1.0
+    while change > TOLERANCE:
         weighted = 0.0
         agree_w = [0.0] * nf
         for g, c in patterns.items():
@@ -88,8 +91,10 @@ def fit_fellegi_sunter(patterns: dict[tuple, int], u: Sequence[float], iteration
             for i in range(nf):
                 if g[i]:
                     agree_w[i] += c * w
+        before = [lam, *m]
         lam = min(max(weighted / total, eps), 1 - eps)
-        m = [min(max(agree_w[i] / max(weighted, eps), M_FLOOR), M_CEILING) for i in range(nf)]
+        m = [(agree + PRIOR_MATCHES * m_start) / (weighted + PRIOR_MATCHES) for agree in agree_w]
+        change = max(abs(new - old) for new, old in zip([lam, *m], before))
     return m, lam
 
 

@@ -148,7 +148,7 @@ SELECT v AS ipp, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_
 
 def patient_identifier_list(spark: SparkSession, folder: str) -> DataFrame:
     """Every source id filed under each canonical patient (one-hop resolution)."""
-    records = _read(spark, folder, "patient_records").select("ipp")
+    records = _read(spark, folder, "patient_records").select("ipp").distinct()
     resolved = resolve_ids(records, canonical_id_map(_read(spark, folder, "ipp_lifecycle")))
     pairs = resolved.where(F.col(K).isNotNull() & F.col("ipp").isNotNull()).select(K, "ipp").distinct()
     agg = pairs.groupBy(K).agg(

@@ -29,7 +29,7 @@ SAMPLE_SEED = 20_240_101
 
 def approx_distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct canonical patients among identity records."""
-    records = read_extract(spark, folder, "patient_records").select("ipp")
+    records = read_extract(spark, folder, "patient_records").select("ipp").distinct()  # a hot id shrinks to a row a task
     resolved = resolve_ids(records, canonical_id_map(read_extract(spark, folder, "ipp_lifecycle")))
     return resolved.agg(F.approx_count_distinct(K, DISTINCT_RSD).cast("double").alias("estimate"))
 
