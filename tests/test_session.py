@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from unirecord.session import MissingCheckpointDir, MissingOutputDir, checkpoint_dir, output_root
 
@@ -56,9 +57,34 @@ def test_running_session_keeps_its_folder(spark):
     assert checkpoint_dir(spark) == spark.sparkContext.getCheckpointDir()
 
 
-def test_cluster_session_without_shared_warehouse_is_refused():
+class _Cluster(_Session):
+    """A cluster session with Spark's default warehouse, whose tasks run in a local one."""
+
+    def __init__(self, master, spark):
+        super().__init__(master)
+        self.sparkContext.applicationId = f"{master} {os.getcwd()}"
+        self.sparkContext.defaultParallelism = 3
+        self.range, self.read, self._jvm, self._jsc = spark.range, spark.read, spark._jvm, spark._jsc
+
+
+def test_cluster_session_without_shared_warehouse_is_refused(spark, scratch_dir, monkeypatch):
+    monkeypatch.chdir(scratch_dir)
+    write = DataFrameWriter.parquet
+
+    def write_elsewhere(self, path, *args, **options):
+        os.makedirs(path.removeprefix("file:"))  # what the driver sees: the folder, without the executors' files
+        write(self, os.path.join(scratch_dir, "disk of an executor", os.path.basename(path)), *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_elsewhere)
     for master in ("yarn", "spark://host:7077"):
         with pytest.raises(MissingOutputDir):
-            output_root(_Session(master))
+            output_root(_Cluster(master, spark))
     assert output_root(_Session("yarn", warehouse="hdfs:///warehouse/")) == "hdfs:///warehouse"
     assert output_root(_Session("local[2]")).endswith("/spark-warehouse")
+
+
+def test_cluster_session_may_share_the_default_warehouse(spark, scratch_dir, monkeypatch):
+    monkeypatch.chdir(scratch_dir)
+    for master in ("yarn", "spark://host:7077"):
+        assert output_root(_Cluster(master, spark)) == f"file:{os.getcwd()}/spark-warehouse"
+    assert os.listdir("spark-warehouse") == []  # the files of the trial are gone
