@@ -6,8 +6,9 @@ Each write goes to a fresh, immutable run folder ``<base>/_runs/run=<run id>``,
 
 * Tables are read by their name in the catalog. Its location moves to the new run in one step, so a
   query sees the previous run or the new one, never both, and a running query keeps its files.
-* Exports are read as folders, by programs that know no catalog. The one run that such a folder shows,
-  ``<base>/run=<run id>``, is moved aside before the new one takes its place.
+* Exports, and tables written to a folder that the caller names, are read as folders, by programs that
+  know no catalog. The one run that such a folder shows, ``<base>/run=<run id>``, is moved aside before
+  the new one takes its place.
 
 Older runs are kept for audit and rollback; pruning them is a retention decision left to the platform.
 """
@@ -53,12 +54,14 @@ class VersionedFolder:
     """A folder of immutable runs of one result; the newest committed run is current.
 
     ``table``: the name under which the catalog shows the current run, if any.
+    ``in_sight``: whether plain reads of the folder find the current run of a published table.
     """
 
     def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet", options: dict | None = None,
-                 table: str | None = None):
+                 table: str | None = None, in_sight: bool = False):
         self.spark = spark
         self.table = table
+        self.in_sight = in_sight
         self.base = base.rstrip("/")
         self.fmt = fmt
         self.options = dict(options or {})
@@ -135,7 +138,7 @@ class VersionedFolder:
 def target_folder(spark: SparkSession, name: str, out: str | None = None) -> VersionedFolder:
     """Where a job publishes its result: ``out``, or the table ``name`` of the catalog, under the warehouse folder."""
     if out:
-        return VersionedFolder(spark, out)
+        return VersionedFolder(spark, out, in_sight=True)
     return VersionedFolder(spark, f"{output_root(spark)}/unirecord/{name}", table=name)
 
 
@@ -156,6 +159,9 @@ def publish(df: DataFrame, folder: VersionedFolder, json_columns=(), unique_key:
     folder.commit(run_id)
     if folder.table:
         folder.point_table(run_id)
+    if folder.in_sight:
+        folder.show(run_id)
+        return folder.read(df.schema, run_id)
     return written
 
 
