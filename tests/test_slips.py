@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from unirecord.operators.consolidation import survivors_of
 from unirecord.operators.identity import canonical_id_map
 from unirecord.operators.persons import PLACEHOLDER_ID
-from unirecord.operators.slips import divide_mixed_records, misspelt_duplicates, misspelt_names
+from unirecord.operators.slips import _without_one_letter, compact, divide_mixed_records, misspelt_duplicates, misspelt_names
 
 
 def one_slip(a: str, b: str) -> bool:
@@ -69,3 +69,15 @@ def test_a_large_group_of_equal_profiles_is_compared_once(spark):
     rows = many.unionByName(records(spark, [person("1", name="ROUS")]).select(*many.columns))
     found = misspelt_duplicates(survivors_of(rows, canonical_id_map(lifecycle(spark, []))))
     assert found.count() == 20_000
+
+
+def test_very_long_surnames_take_little_room(spark):
+    long = "AB" * 2000
+    slips = [long, long + "C", "C" + long[1:], long[:3000] + "BA" + long[3002:], long[:-2]]
+    profiles = spark.createDataFrame([(n, "LEA", dt.date(1990, 1, 2), "female") for n in slips],
+                                     "nom_naissance_norm string, given_key string, date_naissance_norm date, gender_fhir string")
+    largest = profiles.select(F.inline(_without_one_letter("nom_naissance_norm"))).agg(F.max(F.length("rest"))).first()[0]
+    assert largest == 64
+    key = {r.key: r.name for r in profiles.select(F.col("nom_naissance_norm").alias("name"), compact("nom_naissance_norm").alias("key")).collect()}
+    got = {frozenset((key[r.nom_naissance_norm], key[r.other])) for r in misspelt_names(profiles).collect()}
+    assert got == {frozenset((long, n)) for n in slips[1:4]}

@@ -17,13 +17,22 @@ from unirecord.session import cut_lineage
 NAME, GIVEN, BIRTH, GENDER = DETAILS
 
 
+def compact(text: Column | str) -> Column:
+    """A text of up to 32 characters itself, and a digest instead of a longer one, to compare texts in little room."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(F.length(text) <= 32, text).otherwise(F.sha2(text, 256))
+
+
 def _without_one_letter(name: str) -> Column:
-    """The text itself (``at`` 0), and the text without each of its characters, with its place and the character."""
+    """The text itself (``at`` 0), and the text without each of its characters, with its place and the character.
+
+    The texts are compact: those of a name of thousands of characters would take its length squared.
+    """
     text = F.col(name)
     shorter = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.struct(
         i.alias("at"), F.substring(text, i, F.lit(1)).alias("letter"),
-        F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))).alias("rest")))
-    return F.concat(F.array(F.struct(F.lit(0).alias("at"), F.lit("").alias("letter"), text.alias("rest"))), shorter)
+        compact(F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text)))).alias("rest")))
+    return F.concat(F.array(F.struct(F.lit(0).alias("at"), F.lit("").alias("letter"), compact(text).alias("rest"))), shorter)
 
 
 def misspelt_names(profiles: DataFrame) -> DataFrame:
@@ -31,11 +40,15 @@ def misspelt_names(profiles: DataFrame) -> DataFrame:
 
     A slip adds, removes or replaces one character, or swaps two adjacent ones. Two such surnames are equal
     once each loses one character at most, so they meet in an equi-join on what is left. The places of the lost
-    characters tell whether it was one slip. Returns the profiles' ``DETAILS`` and the ``other`` surname.
+    characters tell whether it was one slip. Returns the profiles' ``DETAILS`` and the ``other`` surname, both
+    surnames ``compact``.
     """
     rest = [GIVEN, BIRTH, GENDER]
     several = profiles.groupBy(*rest).agg(F.min(NAME).alias("low"), F.max(NAME).alias("high")).where("low != high")
-    parts = profiles.join(several.select(*rest), rest, "left_semi").select(*DETAILS, F.inline(_without_one_letter(NAME)))
+    parts = profiles.join(several.select(*rest), rest, "left_semi").select(
+        compact(NAME).alias("name"), *rest, F.inline(_without_one_letter(NAME))).withColumnRenamed("name", NAME)
+    # Dealt out anew: tasks sized for the surnames would hold many times their rows.
+    parts = parts.repartition(*rest, "rest")
     other = parts.select(*rest, "rest", F.col(NAME).alias("other"), F.col("at").alias("other_at"), F.col("letter").alias("other_letter"))
     one_slip = ((F.least("at", "other_at") == 0) | (F.col("at") == F.col("other_at"))
                 | ((F.abs(F.col("at") - F.col("other_at")) == 1) & (F.col("letter") == F.col("other_letter"))))
@@ -64,9 +77,10 @@ def misspelt_duplicates(survivors: DataFrame) -> DataFrame:
     for name in DETAILS:
         people = people.where(has_value(name))
     people = cut_lineage(people.select(F.col(CANONICAL_ID).alias("id"), *DETAILS))
-    profiles = people.select(*DETAILS).distinct()
+    misspelt = misspelt_names(people.select(*DETAILS).distinct())
+    people = people.withColumn(NAME, compact(NAME))
     pairs = None
-    for slip, changed, found in (("surname", NAME, misspelt_names(profiles)), ("birth_date", BIRTH, swapped_births(profiles))):
+    for slip, changed, found in (("surname", NAME, misspelt), ("birth_date", BIRTH, swapped_births(people.select(*DETAILS).distinct()))):
         kept = [d for d in DETAILS if d != changed]
         other = people.select(F.col("id").alias("id_2"), *kept, F.col(changed).alias("other"))
         both = found.join(people, list(DETAILS)).join(other, [*kept, "other"]).select(
