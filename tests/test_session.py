@@ -88,3 +88,18 @@ def test_cluster_session_may_share_the_default_warehouse(spark, scratch_dir, mon
     for master in ("yarn", "spark://host:7077"):
         assert output_root(_Cluster(master, spark)) == f"file:{os.getcwd()}/spark-warehouse"
     assert os.listdir("spark-warehouse") == []  # the files of the trial are gone
+
+
+def test_results_go_beside_the_checkpoints_if_the_warehouse_is_not_shared(spark, scratch_dir, monkeypatch):
+    def refuse(self, path, *args, **options):
+        spark.sql("SELECT raise_error('no such folder')").collect()  # as if executors couldn't write there
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", refuse)
+    shared = os.path.join(scratch_dir, "checkpoints")
+    for master, warehouse in (("yarn", f"file:{scratch_dir}/named"), ("local-cluster[3,2,1024]", f"{scratch_dir}/spark-warehouse")):
+        session = _Cluster(master, spark)
+        session.conf.values["spark.sql.warehouse.dir"] = warehouse
+        session.sparkContext.setCheckpointDir(f"{shared}/of-this-session")
+        with pytest.warns(UserWarning, match="results go to"):
+            assert output_root(session) == f"{shared}/warehouse"
+        assert output_root(session) == f"{shared}/warehouse"  # tried once
