@@ -6,6 +6,7 @@ import collections
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from unirecord.llm import byte_bpe, chat, decontamination, exact_dedup, jaccard_join, language_id, lattice_lm, token_counts, training_order, warc
+from unirecord.llm.batches import map_rows
 from unirecord.llm.skew import join_groups
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -32,6 +34,18 @@ def frame(spark, texts):
     return spark.createDataFrame([(i, t, 0, 1) for i, t in enumerate(texts)], "doc_id long, text string, id int, size int")
 
 
+def test_workers_hold_few_rows_of_a_batch_as_objects(spark):
+    def most_held(incoming):
+        tracemalloc.start()
+        for _ in incoming:
+            pass
+        yield tracemalloc.get_traced_memory()[1],
+        tracemalloc.stop()
+
+    texts = spark.range(0, 4000, 1, 1).selectExpr("repeat('x', 5000) AS text")  # one batch of 20 MB
+    assert map_rows(texts, most_held, "most long").first().most < 30_000_000
+
+
 @needs_tokenizers
 def test_byte_bpe_gives_the_librarys_ids_and_decodes_to_the_text(spark):
     path = f"{TOKENIZERS}/{byte_bpe.RANKS_FILE}"

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 INPUT_TEXT_BYTES = 16 << 20
 OUTPUT_BATCH_BYTES = 4 << 20
 OUTPUT_BATCH_ROWS = 20_000
+#: Rows that are turned into Python objects at once.
+ROWS_TOGETHER = 500
 
 
 @lru_cache(maxsize=8)
@@ -29,12 +31,19 @@ def ship_package(context: SparkContext) -> None:
     context.addPyFile(archive)
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """All rows, a few at a time, so that a batch isn't held twice."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_TOGETHER):
+            yield from zip(*(c.to_pylist() for c in batch.slice(start, ROWS_TOGETHER).columns))
+
+
 def map_columns(df: DataFrame, columns: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Like :func:`map_rows`, but ``columns`` yields whole columns, as NumPy arrays of equal length."""
     arrow = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        incoming = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        incoming = _rows(batches)
         for some in columns(incoming):
             yield pa.RecordBatch.from_arrays([pa.array(c, field.type) for c, field in zip(some, arrow)], schema=arrow)
 
@@ -75,7 +84,7 @@ def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterable[tuple]],
     arrow = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        incoming = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        incoming = _rows(batches)
         waiting, size = [], 0
         for row in rows(incoming):
             waiting.append(row)

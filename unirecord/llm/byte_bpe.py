@@ -13,7 +13,6 @@ merged pair by pair in rank order, with a cache, because words repeat.
 from __future__ import annotations
 
 import base64
-import itertools
 import os
 import sys
 from array import array
@@ -63,7 +62,7 @@ def code_point_classes() -> np.ndarray:
     An encoding whose only tokens are single bytes gives back just what its pattern matches.
     """
     classes = np.full(sys.maxunicode + 1, OTHER, np.uint8)
-    every = "".join(map(chr, itertools.chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+    every = np.r_[:0xD800, 0xE000:sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
     for kind, members in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}")):
         found = tiktoken.Encoding(members, pat_str=members, mergeable_ranks={bytes([b]): b for b in range(256)},
                                   special_tokens={}).encode_ordinary(every)
@@ -182,7 +181,7 @@ class Merges(dict):
     whole. Ids of short slices are kept, up to ``most`` of them; then the cache starts anew.
     """
 
-    def __init__(self, ranks: dict[bytes, int], most: int = 500_000, longest: int = 40):
+    def __init__(self, ranks: dict[bytes, int], most: int = 250_000, longest: int = 40):
         super().__init__()
         self.merge = tiktoken.Encoding("slices", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.most, self.longest = most, longest
@@ -200,7 +199,7 @@ class Encoder:
     """Encodes and decodes texts by the ranks in a file."""
 
     #: Texts are cut into slices together up to so many code points.
-    TOGETHER = 1 << 20
+    TOGETHER = 1 << 18
 
     def __init__(self, path: str):
         self.ranks = read_ranks(path)
