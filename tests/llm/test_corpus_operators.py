@@ -61,6 +61,28 @@ def test_byte_bpe_gives_the_librarys_ids_and_decodes_to_the_text(spark):
     assert byte_bpe.encode_documents(frame(spark, []), path).count() == 0
 
 
+@needs_tokenizers
+def test_slices_are_merged_together_as_they_are_alone():
+    ranks = byte_bpe.read_ranks(f"{TOKENIZERS}/{byte_bpe.RANKS_FILE}")
+    library = tiktoken.Encoding("test", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    merges, calls = byte_bpe.Merges(ranks), []
+    merges.merge = lambda text, merge=merges.merge: calls.append(text) or merge(text)
+    plain = [f" word{i}".encode() for i in range(50)] + ["漢字".encode(), b"\n\n", b"x" * 300]
+    for slices in (plain, plain[::-1], [b"\x00", b"\x00\x00", b"a"], [b"\x00"], [b"!\x00!", *plain[:20]]):
+        ids, places, counts = merges.of(slices)
+        assert [ids[a:a + n].tolist() for a, n in zip(places, counts)] == [library.encode_ordinary(x.decode()) for x in slices]
+    assert len(calls) == 2  # not one call for each slice
+
+
+@needs_tokenizers
+def test_texts_with_null_characters_have_the_librarys_ids():
+    path = f"{TOKENIZERS}/{byte_bpe.RANKS_FILE}"
+    library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
+    texts = ["a\x00b", "", "\x00\x00 \x00", "plain words", "é\x00", ""]
+    got = dict(byte_bpe.Encoder(path).encode(enumerate(texts)))
+    assert {i: np.frombuffer(ids, "<u4").tolist() for i, ids in got.items()} == dict(enumerate(map(library.encode_ordinary, texts)))
+
+
 @needs_tokenizers
 def test_token_counts_of_overlapping_chunks_equal_whole_texts(spark):
     path = f"{TOKENIZERS}/{token_counts.TOKENIZER_FILE}"

@@ -7,7 +7,7 @@ The split pattern of the public byte-level vocabularies,
 is a small automaton over classes of code points. Each code point stands for a function from the
 automaton's state before it to the state after it; composing functions is associative, so a
 block-wise prefix scan over whole arrays finds every boundary. The slices between boundaries are
-merged pair by pair in rank order, with a cache, because words repeat.
+merged pair by pair in rank order, equal ones once for many texts, because words repeat.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ from __future__ import annotations
 import base64
 import os
 import sys
-from array import array
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, lru_cache
+from itertools import chain, repeat
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -174,32 +175,58 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class Merges(dict):
-    """Maps a slice of text to its token ids, packed as little-endian 32-bit integers.
+class Merges:
+    """Merges slices of text, in UTF-8, to token ids.
 
-    The pairs of a new slice are merged by ``tiktoken``, under a pattern that takes the slice
-    whole. Ids of short slices are kept, up to ``most`` of them; then the cache starts anew.
+    ``tiktoken`` merges the pairs of many slices in one call, under a pattern that takes each slice whole.
     """
 
-    def __init__(self, ranks: dict[bytes, int], most: int = 250_000, longest: int = 40):
-        super().__init__()
-        self.merge = tiktoken.Encoding("slices", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.most, self.longest = most, longest
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("I", self.merge(piece)).tobytes()
-        if len(piece) <= self.longest:
-            if len(self) >= self.most:
-                self.clear()
-            self[piece] = packed
-        return packed
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.merge = self._merging(r"[^\x00]+|\x00")
+
+    def _merging(self, pattern: str) -> Callable[[str], list[int]]:
+        return tiktoken.Encoding("slices", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={}).encode_ordinary
+
+    @cached_property
+    def merge_alone(self) -> Callable[[str], list[int]]:
+        """For slices with the character that otherwise stands between slices."""
+        return self._merging(r"(?s).+")
+
+    def _merged(self, slices: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        joined = b"\x00".join(slices)
+        if joined.count(0) >= len(slices):
+            parts = [self.merge_alone(piece.decode("utf-8", "surrogatepass")) for piece in slices]
+            counts = np.array([len(part) for part in parts], np.int64)
+            return np.fromiter(chain.from_iterable(parts), np.int64), np.cumsum(counts) - counts, counts
+        ids = np.array(self.merge(joined.decode("utf-8", "surrogatepass")), np.int64)
+        ends = np.append(np.flatnonzero(ids == self.ranks[b"\x00"]), len(ids))
+        places = np.append(0, ends[:-1] + 1)
+        return ids, places, ends - places
+
+    def of(self, slices: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array with the ids of these slices, where those of each slice start in it, and how many they are."""
+        ids = np.fromiter(map(self.ranks.get, slices, repeat(-1)), np.int64, len(slices))  # many slices are one token
+        places, counts = np.arange(len(slices)), np.ones(len(slices), np.int64)
+        longer = np.flatnonzero(ids < 0)
+        if len(longer):
+            more, places[longer], counts[longer] = self._merged([slices[i] for i in longer.tolist()])
+            places[longer] += len(ids)
+            ids = np.append(ids, more)
+        return ids.astype("<u4"), places, counts
+
+
+def _runs(values: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Runs of ``values``, one after the other, each from its place on."""
+    shift = places - (np.cumsum(lengths) - lengths)
+    return values[np.repeat(shift, lengths) + np.arange(lengths.sum())]
 
 
 class Encoder:
     """Encodes and decodes texts by the ranks in a file."""
 
     #: Texts are cut into slices together up to so many code points.
-    TOGETHER = 1 << 18
+    TOGETHER = 1 << 20
 
     def __init__(self, path: str):
         self.ranks = read_ranks(path)
@@ -223,29 +250,31 @@ class Encoder:
 
     def _encode(self, texts: list[tuple[object, str]]) -> Iterator[tuple[object, bytes]]:
         joined = "".join(text for _, text in texts)
-        if joined:
-            ends = np.cumsum([len(text) for _, text in texts if text])
-            starts = slice_starts(joined, ends)
-            firsts = iter(np.searchsorted(starts, ends).tolist())
-            edges = [*starts.tolist(), len(joined)]
-        done = 0
-        for key, text in texts:
-            if not text:
-                yield key, b""
-                continue
-            upto = next(firsts)
-            slices = [joined[a:b] for a, b in zip(edges[done:upto], edges[done + 1:upto + 1])]
-            yield key, b"".join(map(self.merges.__getitem__, slices))
-            done = upto
+        if not joined:
+            yield from ((key, b"") for key, _ in texts)
+            return
+        ends = np.cumsum([len(text) for _, text in texts])
+        starts = slice_starts(joined, np.unique(ends[ends > 0]))
+        ids, upto = self._merge_slices(joined.encode("utf-8", "surrogatepass"), starts)
+        edges = upto[np.searchsorted(starts, ends)].tolist()
+        for (key, _), start, end in zip(texts, [0, *edges], edges):
+            yield key, ids[start:end].tobytes()
+
+    def _merge_slices(self, data: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all slices, and how many there are before each slice and at the end; equal slices are merged once."""
+        characters = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
+        edges = np.append(characters[starts], len(data)).astype(np.int64)
+        slices = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
+        ids, places, counts = self.merges.of(slices.dictionary.to_numpy(zero_copy_only=False).tolist())
+        which = slices.indices.to_numpy()
+        return _runs(ids, places[which], counts[which]), np.append(0, np.cumsum(counts[which]))
 
     def offsets(self, ids: np.ndarray) -> np.ndarray:
         """The byte of the text at which each token ends."""
         return np.cumsum(self.lengths[ids])
 
     def decode(self, ids: np.ndarray) -> bytes:
-        lengths = self.lengths[ids]
-        shift = self.places[ids] - (np.cumsum(lengths) - lengths)
-        return self.token_bytes[np.repeat(shift, lengths) + np.arange(lengths.sum())].tobytes()
+        return _runs(self.token_bytes, self.places[ids], self.lengths[ids]).tobytes()
 
     def decode_span(self, ids: np.ndarray, ends: np.ndarray, start: int, stop: int) -> bytes:
         """The bytes from ``start`` to ``stop`` of a text, from the tokens that cover them."""
@@ -256,7 +285,7 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def encoder_of(path: str) -> Encoder:
-    """One encoder, with its cache, for all tasks of a worker."""
+    """One encoder for all tasks of a worker."""
     return Encoder(path)
 
 

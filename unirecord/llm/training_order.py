@@ -25,6 +25,8 @@ from unirecord.llm.files import locate, new_file
 from unirecord.session import cut_lineage, new_run_id, output_root
 
 ROUNDS = 6
+#: Slots that a task computes at once.
+SLOTS_TOGETHER = 1024
 #: Byte vocabulary: token ids are UTF-8 bytes. These two bytes never occur in UTF-8.
 END_OF_TEXT, PADDING = b"\xff", b"\xfe"
 
@@ -98,24 +100,28 @@ def write_shards(tokens: DataFrame, folder: str, key: int, id_col: str = "doc_id
     shared = tokens.sparkSession.sparkContext.broadcast(ranges)
     id_type = rows.schema["id"].dataType.simpleString()
 
+    def numbered(first: int, beyond: int) -> Iterator[tuple[int, int]]:
+        """Sequence numbers with their slots, many of which are computed at once."""
+        for start in range(first, beyond, SLOTS_TOGETHER):
+            numbers = np.arange(start, min(start + SLOTS_TOGETHER, beyond))
+            yield from zip(numbers.tolist(), order.slot(numbers).tolist())
+
     def cut(incoming: Iterator[tuple]) -> Iterator[tuple]:
-        first, beyond = shared.value.get(TaskContext.get().partitionId(), (0, 0))
-        at, waiting = first * sequence_bytes, None
+        sequences = numbered(*shared.value.get(TaskContext.get().partitionId(), (0, 0)))
+        place, waiting = 0, None
         for name, ids in incoming:
-            data = ids + end
-            numbers = np.arange(at // sequence_bytes, (at + len(data) - 1) // sequence_bytes + 1)
-            if numbers[-1] >= beyond:
-                raise ValueError("a partition has more token ids than its bound or its first reading allow")
-            done = 0
-            for number, slot in zip(numbers.tolist(), order.slot(numbers).tolist()):
-                place = at % sequence_bytes
-                part = data[done:done + sequence_bytes - place]
+            data, done = ids + end, 0
+            while done < len(data):
+                if not place and not (sequence := next(sequences, None)):
+                    raise ValueError("a partition has more token ids than its bound or its first reading allow")
                 if waiting:
                     yield waiting
+                number, slot = sequence
+                part = data[done:done + sequence_bytes - place]
                 waiting = slot, number, place, name, part
-                done, at = done + len(part), at + len(part)
+                done, place = done + len(part), (place + len(part)) % sequence_bytes
         if waiting:
-            yield *waiting[:4], waiting[4] + padding * (-at % sequence_bytes // width)
+            yield *waiting[:4], waiting[4] + padding * (-place % sequence_bytes // width)
 
     def write(incoming: Iterator[tuple]) -> Iterator[tuple]:
         for shard, mine in itertools.groupby(incoming, lambda row: row[0] // slots_per_shard):
